@@ -49,15 +49,20 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints written by jobs: ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system every executor reaches; jobs never fall
-    back to a machine-local folder.
+    On a cluster this must be a shared file system every executor reaches, and a job fails
+    rather than fall back to a machine-local folder. Only a local-mode session without the
+    setting gets a fresh folder of its own (and uses it as its checkpoint folder too).
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if conf:
+        return conf.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return conf.rstrip("/")
+    import tempfile
+
+    local = tempfile.mkdtemp(prefix="skytrace-")
+    spark.sparkContext.setCheckpointDir(local)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

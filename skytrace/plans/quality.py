@@ -23,19 +23,6 @@ def qc_windowed_gold(spark: SparkSession, base: str, cfg: PipelineConfig = DEFAU
     return quality_windows(samples(spark, base), cfg)
 
 
-def write_quality_gold(qc: DataFrame, path: str, mode: str = "append") -> None:
-    """Append (or overwrite) scored windows to the gold quality table, partitioned by UTC
-    date of the window so date-range readers and backfills prune whole folders."""
-    from pyspark.sql import functions as F
-
-    (
-        qc.withColumn("window_date", F.to_date(F.col("window_start")))
-        .write.mode(mode)
-        .partitionBy("window_date")
-        .parquet(path)
-    )
-
-
 def qc_rule_checks(spark: SparkSession, base: str, cfg: PipelineConfig = DEFAULT) -> DataFrame:
     """Window metrics with the written expectations as true/false checks; the metrics are
     also published as the session view ``qc_rules``."""
