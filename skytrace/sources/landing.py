@@ -20,20 +20,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.schema import SAMPLE_FIELDS
+from skytrace.functions.columns import epoch_ms_to_timestamp
 from skytrace.sources.payloads import decode_text, parse_sample, to_bronze
 
-MAX_CSV_COLUMNS = 64
-CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "nullValue": ""}
+# one CSV cell: a double-quoted field (quotes doubled inside) or a run of non-commas
+_CSV_CELL = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
-def _cells_schema(n: int = MAX_CSV_COLUMNS) -> str:
-    return ", ".join(f"c{i} string" for i in range(n))
+def _unquote(cell: Column) -> Column:
+    inner = F.regexp_replace(F.substring(cell, 2, F.length(cell) - 2), '""', '"')
+    return F.when(cell.rlike(r'^".*"$'), inner).otherwise(cell)
 
 
-def _csv_cells(line: Column, n: int = MAX_CSV_COLUMNS) -> Column:
-    """One CSV line as an array of its cell texts (quotes removed)."""
-    r = F.from_csv(line, _cells_schema(n), CSV_OPTIONS)
-    return F.array(*[r.getField(f"c{i}") for i in range(n)])
+def _csv_cells(line: Column) -> Column:
+    """One CSV line as an array of its cell texts, RFC 4180 quotes removed.
+
+    Lines without a quote character are split on commas directly; quoted lines are cut
+    into cells by one regular-expression scan, so a quoted cell may hold commas.
+    """
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(_CSV_CELL), 1), _unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",")).otherwise(quoted)
 
 
 def file_format(path: Column | str = "path") -> Column:
@@ -46,35 +52,47 @@ def nonblank_lines(files: DataFrame) -> DataFrame:
     """Add ``_lines``: the file's non-blank lines without line ends (LF or CRLF), a leading
     byte-order mark removed from the first line."""
     text = F.regexp_replace(decode_text("content"), "^\ufeff", "")
-    lines = F.split(text, "\n")
-    lines = F.transform(lines, lambda l: F.regexp_replace(l, "\r$", ""))
+    lines = F.split(text, "\r?\n")
     return files.withColumn("_lines", F.filter(lines, lambda l: ~l.rlike(r"^\s*$")))
 
 
-def _typed_field(field: str, cells: Column, header: Column) -> Column:
-    idx = F.array_position(header, F.lit(field)).cast("int")
-    cell = F.when(idx > 0, F.element_at(cells, F.greatest(idx, F.lit(1))))
-    if field in ("timestamp", "seq"):
-        return cell.try_cast("bigint")
-    if field == "flight_id":
-        return F.nullif(cell, F.lit(""))
-    return cell.try_cast("double")
+def header_positions(header: Column) -> Column:
+    """Per file: the 1-based header position of each of the 20 sample fields, 0 if absent."""
+    return F.array(*[F.array_position(header, F.lit(f)).cast("int") for f in SAMPLE_FIELDS])
+
+
+def _typed_fields(cells: Column, positions: Column) -> list[Column]:
+    """Sample fields of one CSV row from its cells and the file's header positions.
+
+    Absent or empty cells are NULL; a cell that is not a value of its field's type is
+    NULL; ``NaN`` is NaN. Plain element access keeps the row path inside generated code.
+    """
+    out = []
+    for i, field in enumerate(SAMPLE_FIELDS):
+        p = positions.getItem(i)
+        cell = F.nullif(F.when(p > 0, F.try_element_at(cells, F.greatest(p, F.lit(1)))), F.lit(""))
+        if field in ("timestamp", "seq"):
+            cell = cell.try_cast("bigint")
+        elif field != "flight_id":
+            cell = cell.try_cast("double")
+        out.append(cell.alias(field))
+    return out
 
 
 def csv_rows(files: DataFrame) -> DataFrame:
-    """One row per non-blank CSV data line: ``path``, ``raw`` (JSON text of the typed
-    fields) and ``_header`` (the file's header names), in file order."""
+    """One row per non-blank CSV data line: ``path``, ``_line_no``, ``raw`` (JSON text of
+    the typed fields) and the typed sample fields themselves."""
     f = nonblank_lines(files.filter(file_format() == "csv"))
-    f = f.withColumn("_header", _csv_cells(F.element_at("_lines", 1)))
+    f = f.withColumn("_positions", header_positions(_csv_cells(F.element_at("_lines", 1))))
     rows = f.select(
         "path",
-        "_header",
+        "_positions",
         F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_line_no", "_line"),
     )
-    cells = _csv_cells(F.col("_line"))
-    rows = rows.withColumn("_cells", cells)
-    typed = F.struct(*[_typed_field(fl, F.col("_cells"), F.col("_header")).alias(fl) for fl in SAMPLE_FIELDS])
-    return rows.select("path", "_header", "_line_no", F.to_json(typed, {"ignoreNullFields": "true"}).alias("raw"))
+    rows = rows.withColumn("_cells", _csv_cells(F.col("_line")))
+    typed = rows.select("path", "_line_no", *_typed_fields(F.col("_cells"), F.col("_positions")))
+    raw = F.to_json(F.struct(*SAMPLE_FIELDS), {"ignoreNullFields": "true"})
+    return typed.select("path", "_line_no", raw.alias("raw"), *SAMPLE_FIELDS)
 
 
 def json_rows(files: DataFrame) -> DataFrame:
@@ -84,8 +102,15 @@ def json_rows(files: DataFrame) -> DataFrame:
 
 
 def csv_to_bronze(files: DataFrame, ingest_ts: Column | None = None) -> DataFrame:
-    """Bronze rows from landing CSV files."""
-    return to_bronze(csv_rows(files).select("raw"), ingest_ts)
+    """Bronze rows from landing CSV files.
+
+    The fields come straight from the typed cells; ``raw`` is their JSON text, which the
+    sample parser reads back to exactly these values, so it is not parsed a second time.
+    """
+    stamp = F.current_timestamp() if ingest_ts is None else ingest_ts
+    return csv_rows(files).select(
+        "raw", *SAMPLE_FIELDS, stamp.alias("ingest_ts"), epoch_ms_to_timestamp("timestamp").alias("event_ts")
+    )
 
 
 def json_to_bronze(files: DataFrame, ingest_ts: Column | None = None) -> DataFrame:
@@ -110,10 +135,11 @@ def file_audit(files: DataFrame) -> DataFrame:
     data = F.when(is_csv, F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).otherwise(F.col("_lines"))
     f = f.withColumn("_header", header).withColumn("_data", data)
 
+    positions = header_positions(F.col("_header"))
+
     def csv_key_missing(line: Column) -> Column:
-        cells = _csv_cells(line)
-        vals = [_typed_field(k, cells, F.col("_header")) for k in ("timestamp", "seq", "flight_id")]
-        return vals[0].isNull() | vals[1].isNull() | vals[2].isNull()
+        keys = _typed_fields(_csv_cells(line), positions)[:3]
+        return keys[0].isNull() | keys[1].isNull() | keys[2].isNull()
 
     def json_key_missing(line: Column) -> Column:
         js = parse_sample(line)
