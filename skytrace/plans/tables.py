@@ -21,7 +21,7 @@ from skytrace.operators.arrival import late_rows
 from skytrace.operators.rollups import emi_correlation, quality_summary
 from skytrace.operators.windows import feature_windows, quality_windows
 from skytrace.plans.ingest import refine_to_silver
-from skytrace.plans.layout import SAMPLES, load, new_run_dir
+from skytrace.plans.layout import SAMPLES, load, new_run_dir, work_root
 
 DEFAULT_ROWS_PER_FILE = 2_000_000
 DATABASE = "flight"
@@ -198,6 +198,13 @@ def _ms(ts: str | datetime | None) -> int | None:
     return int(ts.timestamp() * 1000)
 
 
+def _iso(ms: int) -> str:
+    """Epoch milliseconds as an ISO-8601 UTC timestamp (the form backfill ranges take)."""
+    from datetime import timezone
+
+    return datetime.fromtimestamp(ms / 1000, tz=timezone.utc).isoformat()
+
+
 def _window_in_range(col: str, start_ms: int | None, end_ms: int | None):
     ms = F.unix_millis(F.col(col))
     cond = F.lit(True)
@@ -252,6 +259,8 @@ def backfill(
                 ~_window_in_range("window_start", start_ms, end_ms)
             )
             new = new.unionByName(kept.select(*new.columns))
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
         new = new.checkpoint()
         (
             new.write.mode("overwrite")
