@@ -65,3 +65,22 @@ def share_true_among(cond: Column, among: Column) -> Column:
     NULL ``cond`` counts as not true; NULL when no row has ``among`` true.
     """
     return F.avg(F.when(among, F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))))
+
+
+_TWO_POW_64 = "CAST('18446744073709551616' AS DECIMAL(38,0))"
+_TWO_POW_63 = "CAST('9223372036854775808' AS DECIMAL(38,0))"
+
+
+def pair_key(hi: Column | str, lo: Column | str) -> Column:
+    """Two longs packed into one exact decimal that orders like the pair (hi, lo).
+
+    ``max`` over it is the lexicographic maximum of the pairs, and, unlike ``max`` over a
+    struct, it keeps a fixed-width aggregation buffer, so Spark plans a hash aggregate
+    with a map-side partial step instead of sorting the input.
+    """
+    return _col(hi).cast("decimal(38,0)") * F.expr(_TWO_POW_64) + (_col(lo).cast("decimal(38,0)") + F.expr(_TWO_POW_63))
+
+
+def pair_key_low(key: Column | str) -> Column:
+    """The second long of a key made by ``pair_key``."""
+    return (F.pmod(_col(key), F.expr(_TWO_POW_64)) - F.expr(_TWO_POW_63)).cast("bigint")

@@ -6,8 +6,9 @@ into one task, and a single long-running flight (or a test rig streaming all day
 a large share of the table. Here the ordering is split into event-time chunks:
 
 1. ``lag`` inside each (flight, chunk) partition - bounded by sample rate x chunk length;
-2. the last (timestamp, seq) of every chunk, a table of one row per flight-second, and the
-   previous chunk's last sample by ``lag`` over that small table;
+2. the last (timestamp, seq) of every chunk by a hash aggregate (the pair is packed into one
+   ordered key), a table of one row per flight-second, and the previous chunk's last
+   sample by ``lag`` over that small table;
 3. the first row of a chunk takes the carried sample as predecessor. The join key equals
    the window's partitioning, so the large side is not shuffled again.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
+from skytrace.functions.columns import pair_key, pair_key_low
 
 DEFAULT_CHUNK_MS = 1000
 
@@ -46,11 +48,11 @@ def sequence_gaps(df: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: int =
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(t, s, *tiebreak)
     ranked = valid.withColumn("_prev_seq", F.lag(s).over(in_chunk))
 
-    last_of_chunk = valid.groupBy(key, "_chunk").agg(F.max(F.struct(F.col(t), F.col(s))).alias("_last"))
+    last_of_chunk = valid.groupBy(key, "_chunk").agg(F.max(pair_key(t, s)).alias("_last"))
     carried = last_of_chunk.select(
         key,
         "_chunk",
-        F.lag(F.col("_last." + s)).over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry_seq"),
+        F.lag(pair_key_low("_last")).over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry_seq"),
     )
     joined = ranked.join(carried, on=[key, "_chunk"], how="left")
     gaps = joined.withColumn(
