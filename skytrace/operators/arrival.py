@@ -3,15 +3,16 @@
 ``late_rows`` marks each sample that a watermark of ``lateness`` behind the largest event
 time seen so far had already closed when the sample arrived. The running maximum is over
 the global arrival order, which a window without partitions would compute in one task.
-Instead the arrival axis is cut into short buckets:
+Instead:
 
-* within a bucket, a window partitioned by bucket gives the maximum over strictly earlier
-  arrivals of the same bucket (bounded by the arrival rate x bucket length);
-* across buckets, each bucket's maximum is turned into a prefix maximum in two levels
-  (buckets inside a group, then groups), so no task sees more than a group of buckets or
-  the list of groups, both bounded by the time span rather than the data volume;
-* the prefix table is joined back on the bucket key, which matches the partitioning of the
-  first step, so the large side is not shuffled twice.
+* rows are first reduced to distinct arrival instants (microseconds) by a hash aggregate,
+  which merges map-side, so a bulk upload landing at one instant is a single row here;
+* instants are cut into 100 ms arrival buckets; a window partitioned by bucket gives the
+  maximum over strictly earlier instants of the same bucket (at most 100,000 instants);
+* each bucket's maximum becomes a prefix maximum in two levels (buckets within a minute,
+  then minutes), so no task sees more than a minute of buckets or the list of minutes,
+  both bounded by the time span rather than the data volume;
+* rows join back to their instant's running maximum on the instant key.
 """
 
 from __future__ import annotations
@@ -65,23 +66,29 @@ def late_rows(samples: DataFrame, cfg: PipelineConfig = DEFAULT, bucket_us: int
     t = cfg.time_ms
     size = cfg.sample_window_ms
     arr = F.unix_micros("arrived_at")
-    df = samples.withColumn("_arr", arr).withColumn("_bucket", F.floor(F.col("_arr") / bucket_us).cast("bigint"))
-    earlier_same_bucket = Window.partitionBy("_bucket").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_before_in_bucket", F.max(t).over(earlier_same_bucket))
-    bucket_max = samples.withColumn("_bucket", F.floor(arr / bucket_us).cast("bigint")).groupBy("_bucket").agg(
-        F.max(t).alias("_bmax")
+    instants = (
+        samples.select(arr.alias("_arr"), F.col(t).alias("_t"))
+        .groupBy("_arr")
+        .agg(F.max("_t").alias("_imax"))
+        .withColumn("_bucket", F.floor(F.col("_arr") / bucket_us).cast("bigint"))
+    )
+    earlier_in_bucket = Window.partitionBy("_bucket").orderBy("_arr").rowsBetween(Window.unboundedPreceding, -1)
+    instants = instants.withColumn("_before_in_bucket", F.max("_imax").over(earlier_in_bucket))
+    bucket_max = instants.groupBy("_bucket").agg(F.max("_imax").alias("_bmax"))
+    seen = instants.join(_prefix_max_before(bucket_max), "_bucket", "left").select(
+        "_arr", F.greatest("_before_in_bucket", "_before_bucket").alias("_seen")
     )
-    df = df.join(_prefix_max_before(bucket_max), "_bucket", "left")
-    seen = F.greatest("_before_in_bucket", "_before_bucket")
     wstart = F.col(t) - F.pmod(F.col(t), F.lit(size))
     return (
-        df.filter(F.col(t).isNotNull())
+        samples.filter(F.col(t).isNotNull())
+        .withColumn("_arr", arr)
+        .join(seen, "_arr", "left")
         .withColumn("_window_start_ms", wstart)
         .withColumn(
             "is_late",
-            F.coalesce(wstart + size <= seen - cfg.sample_lateness_ms, F.lit(False)),
+            F.coalesce(wstart + size <= F.col("_seen") - cfg.sample_lateness_ms, F.lit(False)),
         )
-        .drop("_arr", "_bucket", "_before_in_bucket", "_before_bucket")
+        .drop("_arr", "_seen")
     )
 
 
