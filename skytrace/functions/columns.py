@@ -84,3 +84,9 @@ def pair_key(hi: Column | str, lo: Column | str) -> Column:
 def pair_key_low(key: Column | str) -> Column:
     """The second long of a key made by ``pair_key``."""
     return (F.pmod(_col(key), F.expr(_TWO_POW_64)) - F.expr(_TWO_POW_63)).cast("bigint")
+
+
+def pair_key_high(key: Column | str) -> Column:
+    """The first long of a key made by ``pair_key``."""
+    low = F.pmod(_col(key), F.expr(_TWO_POW_64))
+    return ((_col(key) - low) / F.expr(_TWO_POW_64)).cast("decimal(38,0)").cast("bigint")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
-from skytrace.functions.columns import pair_key, pair_key_low
+from skytrace.functions.columns import pair_key, pair_key_high, pair_key_low
 
 DEFAULT_CHUNK_MS = 1000
 
@@ -29,36 +29,75 @@ def key_fields_present(cfg: PipelineConfig = DEFAULT):
     return F.col(cfg.time_ms).isNotNull() & F.col(cfg.seq).isNotNull() & F.col(cfg.key).isNotNull()
 
 
-def sequence_gaps(df: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
-    """Add ``seq_gap`` (bigint) to every row; columns and row multiplicity are unchanged.
+def previous_sample(df: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Add ``_prev_ts`` and ``_prev_seq``: event time and sequence number of the flight's
+    previous sample in (timestamp, seq) order; columns and row multiplicity are unchanged.
 
     Rows missing event time, sequence or key get NULL and are no row's predecessor; the
-    first row of a flight gets NULL; of two identical rows the second gets 0. Rows tied on
-    (timestamp, seq) - a re-sent copy - are ordered by arrival time, then by the remaining
-    columns, so the result does not depend on how the input was partitioned.
+    first row of a flight gets NULL. Rows tied on (timestamp, seq) - a re-sent copy - are
+    ordered by arrival time, then by the remaining columns, so the result does not depend
+    on how the input was partitioned.
     """
     key, t, s = cfg.key, cfg.time_ms, cfg.seq
-    rest = [c for c in df.columns if c not in (key, t, s)]
+    cols = df.columns
+    rest = [c for c in cols if c not in (key, t, s)]
     first = {"arrived_at": 0, "source_file": 1}
     tiebreak = sorted(rest, key=lambda c: first.get(c, 2))
-    cols = df.columns
     valid = df.filter(key_fields_present(cfg)).withColumn("_chunk", F.floor(F.col(t) / chunk_ms).cast("bigint"))
-    invalid = df.filter(~key_fields_present(cfg)).withColumn("seq_gap", F.lit(None).cast("bigint"))
+    invalid = (
+        df.filter(~key_fields_present(cfg))
+        .withColumn("_prev_ts", F.lit(None).cast("bigint"))
+        .withColumn("_prev_seq", F.lit(None).cast("bigint"))
+    )
 
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(t, s, *tiebreak)
-    ranked = valid.withColumn("_prev_seq", F.lag(s).over(in_chunk))
+    ranked = valid.withColumn("_in_ts", F.lag(t).over(in_chunk)).withColumn("_in_seq", F.lag(s).over(in_chunk))
 
     last_of_chunk = valid.groupBy(key, "_chunk").agg(F.max(pair_key(t, s)).alias("_last"))
     carried = last_of_chunk.select(
         key,
         "_chunk",
-        F.lag(pair_key_low("_last")).over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry_seq"),
+        F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry"),
     )
     joined = ranked.join(carried, on=[key, "_chunk"], how="left")
-    gaps = joined.withColumn(
-        "seq_gap", F.col(s) - F.coalesce(F.col("_prev_seq"), F.col("_carry_seq"))
-    ).select(*cols, "seq_gap")
-    return gaps.unionByName(invalid.select(*cols, "seq_gap"))
+    first_in_chunk = F.col("_in_seq").isNull()
+    prev = joined.select(
+        *cols,
+        F.when(first_in_chunk, pair_key_high("_carry")).otherwise(F.col("_in_ts")).alias("_prev_ts"),
+        F.when(first_in_chunk, pair_key_low("_carry")).otherwise(F.col("_in_seq")).alias("_prev_seq"),
+    )
+    return prev.unionByName(invalid.select(*cols, "_prev_ts", "_prev_seq"))
+
+
+def sequence_gaps(df: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Add ``seq_gap`` (bigint) to every row; columns and row multiplicity are unchanged.
+
+    ``seq`` minus the previous sample's ``seq`` (see ``previous_sample``): NULL for a
+    flight's first row and for rows missing a key field; 0 for the second of two copies.
+    """
+    cols = df.columns
+    return previous_sample(df, cfg, chunk_ms).select(*cols, (F.col(cfg.seq) - F.col("_prev_seq")).alias("seq_gap"))
+
+
+def dropouts(samples: DataFrame, cfg: PipelineConfig = DEFAULT, min_gap_ms: int = 1000,
+                  chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Stretches longer than ``min_gap_ms`` in which a flight delivered no sample.
+
+    One row per stretch: the last sample time before it and the first after it, its
+    length in ms, and how far the sequence counter moved across it (a counter that keeps
+    counting shows samples lost; one that restarts shows a reboot).
+    """
+    t, s = cfg.time_ms, cfg.seq
+    keyed = samples.select(cfg.key, t, s)
+    prev = previous_sample(keyed, cfg, chunk_ms)
+    gap = F.col(t) - F.col("_prev_ts")
+    return prev.filter(gap > min_gap_ms).select(
+        cfg.key,
+        F.timestamp_millis("_prev_ts").alias("gap_start"),
+        F.timestamp_millis(t).alias("gap_end"),
+        gap.alias("gap_ms"),
+        (F.col(s) - F.col("_prev_seq")).alias("seq_jump"),
+    )
 
 
 def split_invalid(df: DataFrame, cfg: PipelineConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:

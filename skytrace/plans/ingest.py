@@ -10,7 +10,7 @@ from skytrace.config import DEFAULT, PipelineConfig
 from skytrace.functions.columns import epoch_ms_to_timestamp
 from skytrace.operators.arrival import arrival_delay, late_windows
 from skytrace.operators.channels import channel_gaps
-from skytrace.operators.sequence import loss_summary, sequence_gaps, split_invalid
+from skytrace.operators.sequence import dropouts, loss_summary, sequence_gaps, split_invalid
 from skytrace.plans.layout import BROKER, LANDING, SAMPLES, load
 from skytrace.schema import SENSOR_CHANNELS
 from skytrace.sources.landing import file_audit
@@ -57,6 +57,11 @@ def sequence_loss_summary(spark: SparkSession, base: str) -> DataFrame:
     return loss_summary(sequence_gaps(samples))
 
 
+def link_dropouts(spark: SparkSession, base: str, min_gap_ms: int = 1000) -> DataFrame:
+    """Per flight, every stretch of more than ``min_gap_ms`` without a sample."""
+    return dropouts(load(spark, base, SAMPLES), min_gap_ms=min_gap_ms)
+
+
 def arrival_delay_by_flight(spark: SparkSession, base: str) -> DataFrame:
     return arrival_delay(load(spark, base, SAMPLES))
 
@@ -146,3 +151,15 @@ FROM seen WHERE "timestamp" IS NOT NULL
 GROUP BY flight_id, ws
 HAVING count_if(m IS NOT NULL AND ws + 100 <= m - 2000) > 0
 """
+
+LINK_DROPOUTS_SQL = f"""
+WITH prev AS (
+  SELECT flight_id, "timestamp", seq,
+         lag("timestamp") OVER w AS prev_ts, lag(seq) OVER w AS prev_seq
+  FROM telemetry_samples WHERE {_KEYS_PRESENT}
+  WINDOW w AS (PARTITION BY flight_id ORDER BY "timestamp", seq)
+)
+SELECT flight_id, epoch_ms(prev_ts) AS gap_start, epoch_ms("timestamp") AS gap_end,
+       "timestamp" - prev_ts AS gap_ms, seq - prev_seq AS seq_jump
+FROM prev WHERE "timestamp" - prev_ts > 1000
+"""
