@@ -14,9 +14,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# epoch milliseconds whose microsecond count still fits in a long
+MAX_EPOCH_MS = 9_223_372_036_854_775
+
+
 def epoch_ms_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds to an exact timestamp (no detour through a double)."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds to an exact timestamp (no detour through a double).
+
+    A value outside the timestamp range gives NULL rather than failing the job, so one
+    corrupt message cannot stop an ingest stream.
+    """
+    c = _col(c)
+    return F.when(c.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(c))
 
 
 def timestamp_to_epoch_ms(c: Column | str) -> Column:

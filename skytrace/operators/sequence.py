@@ -43,7 +43,10 @@ def previous_sample(df: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: int
     rest = [c for c in cols if c not in (key, t, s)]
     first = {"arrived_at": 0, "source_file": 1}
     tiebreak = sorted(rest, key=lambda c: first.get(c, 2))
-    valid = df.filter(key_fields_present(cfg)).withColumn("_chunk", F.floor(F.col(t) / chunk_ms).cast("bigint"))
+    # exact integer floor division (a double quotient rounds near the ends of the range)
+    rem = F.pmod(F.col(t), F.lit(chunk_ms))
+    chunk = F.expr(f"`{t}` div {chunk_ms}") - F.when((F.col(t) < 0) & (rem != 0), 1).otherwise(0)
+    valid = df.filter(key_fields_present(cfg)).withColumn("_chunk", chunk)
     invalid = (
         df.filter(~key_fields_present(cfg))
         .withColumn("_prev_ts", F.lit(None).cast("bigint"))
@@ -53,17 +56,23 @@ def previous_sample(df: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: int
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(t, s, *tiebreak)
     ranked = valid.withColumn("_in_ts", F.lag(t).over(in_chunk)).withColumn("_in_seq", F.lag(s).over(in_chunk))
 
-    last_of_chunk = valid.groupBy(key, "_chunk").agg(F.max(pair_key(t, s)).alias("_last"))
+    # the time part of the key is the offset within the chunk, so the key stays small for
+    # any timestamp
+    last_of_chunk = valid.groupBy(key, "_chunk").agg(F.max(pair_key(rem, s)).alias("_last"))
+    by_chunk = Window.partitionBy(key).orderBy("_chunk")
     carried = last_of_chunk.select(
         key,
         "_chunk",
-        F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry"),
+        F.lag("_last").over(by_chunk).alias("_carry"),
+        F.lag("_chunk").over(by_chunk).alias("_carry_chunk"),
     )
     joined = ranked.join(carried, on=[key, "_chunk"], how="left")
     first_in_chunk = F.col("_in_seq").isNull()
     prev = joined.select(
         *cols,
-        F.when(first_in_chunk, pair_key_high("_carry")).otherwise(F.col("_in_ts")).alias("_prev_ts"),
+        F.when(first_in_chunk, F.try_add(F.try_multiply(F.col("_carry_chunk"), F.lit(chunk_ms)), pair_key_high("_carry")))
+        .otherwise(F.col("_in_ts"))
+        .alias("_prev_ts"),
         F.when(first_in_chunk, pair_key_low("_carry")).otherwise(F.col("_in_seq")).alias("_prev_seq"),
     )
     return prev.unionByName(invalid.select(*cols, "_prev_ts", "_prev_seq"))
@@ -76,7 +85,8 @@ def sequence_gaps(df: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: int =
     flight's first row and for rows missing a key field; 0 for the second of two copies.
     """
     cols = df.columns
-    return previous_sample(df, cfg, chunk_ms).select(*cols, (F.col(cfg.seq) - F.col("_prev_seq")).alias("seq_gap"))
+    gap = F.try_subtract(F.col(cfg.seq), F.col("_prev_seq"))
+    return previous_sample(df, cfg, chunk_ms).select(*cols, gap.alias("seq_gap"))
 
 
 def dropouts(samples: DataFrame, cfg: PipelineConfig = DEFAULT, min_gap_ms: int = 1000,
@@ -90,13 +100,13 @@ def dropouts(samples: DataFrame, cfg: PipelineConfig = DEFAULT, min_gap_ms: int
     t, s = cfg.time_ms, cfg.seq
     keyed = samples.select(cfg.key, t, s)
     prev = previous_sample(keyed, cfg, chunk_ms)
-    gap = F.col(t) - F.col("_prev_ts")
+    gap = F.try_subtract(F.col(t), F.col("_prev_ts"))
     return prev.filter(gap > min_gap_ms).select(
         cfg.key,
         F.timestamp_millis("_prev_ts").alias("gap_start"),
         F.timestamp_millis(t).alias("gap_end"),
         gap.alias("gap_ms"),
-        (F.col(s) - F.col("_prev_seq")).alias("seq_jump"),
+        F.try_subtract(F.col(s), F.col("_prev_seq")).alias("seq_jump"),
     )
 
 

@@ -112,7 +112,7 @@ def register_catalog(spark: SparkSession, lake: dict[str, str], database: str =
         table = f"{database}.{name}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{lake[name]}'")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{lake[name]}'")
-        if spark.table(table).columns.count("window_date") and _is_partitioned(spark, table):
+        if _is_partitioned(spark, table):
             spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         spark.sql(f"REFRESH TABLE {table}")
     for view_sql in dashboard_views(database):

@@ -46,18 +46,28 @@ def _gap_function(time_col: str, seq_col: str, order_extra: list[str]):
         else:
             last_ts = last_seq = None
             stale = np.zeros(len(pdf), dtype=bool)
-        fresh = ~stale
-        gaps = np.full(len(pdf), np.nan)
-        fresh_idx = np.flatnonzero(fresh)
+        fresh_idx = np.flatnonzero(~stale)
+        gaps = pd.array([pd.NA] * len(pdf), dtype="Int64")
         if len(fresh_idx):
-            fresh_seq = sq[fresh_idx]
-            prev = np.empty(len(fresh_idx), dtype=float)
-            prev[0] = np.nan if last_seq is None else float(last_seq)
-            prev[1:] = fresh_seq[:-1]
-            gaps[fresh_idx] = fresh_seq - prev
+            cur = sq[fresh_idx]
+            prev = np.empty(len(fresh_idx), dtype=np.int64)
+            prev[1:] = cur[:-1]
+            has_prev = np.ones(len(fresh_idx), dtype=bool)
+            if last_seq is None:
+                prev[0] = 0
+                has_prev[0] = False
+            else:
+                prev[0] = last_seq
+            with np.errstate(over="ignore"):
+                diff = cur - prev
+            # a difference that does not fit in a long is unknown, as in the batch job
+            overflow = ((cur ^ prev) & (cur ^ diff)) < 0
+            vals = pd.array(diff, dtype="Int64")
+            vals[~has_prev | overflow] = pd.NA
+            gaps[fresh_idx] = vals
             last = fresh_idx[-1]
             state.update((int(ts[last]), int(sq[last])))
-        pdf["seq_gap"] = pd.array(np.where(np.isnan(gaps), None, gaps), dtype="Int64")
+        pdf["seq_gap"] = gaps
         yield pdf
 
     return step
