@@ -40,3 +40,22 @@ class PipelineConfig:
 
 
 DEFAULT = PipelineConfig()
+
+
+# Session settings for running the jobs on a cluster (pass to SparkSession.builder.config).
+# Adaptive execution sizes shuffle partitions from runtime statistics, splits skewed join
+# partitions and turns a join into a broadcast only when the measured side is small;
+# RocksDB keeps streaming state off the JVM heap; UTC makes date partitions and displayed
+# times independent of the cluster's zone (bucket arithmetic is zone-free either way).
+CLUSTER_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from skytrace.config import DEFAULT, PipelineConfig
 from skytrace.operators.arrival import late_rows
 from skytrace.operators.rollups import emi_correlation, quality_summary
-from skytrace.operators.windows import feature_windows, quality_windows
+from skytrace.operators.windows import (
+    FEATURE_COLUMNS,
+    QUALITY_COLUMNS,
+    combined_windows,
+    feature_windows,
+    quality_windows,
+)
 from skytrace.plans.ingest import refine_to_silver
 from skytrace.plans.layout import SAMPLES, load, new_run_dir, work_root
 
@@ -158,14 +164,21 @@ def write_gold(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def build_gold(spark: SparkSession, silver: DataFrame, root: str, cfg: PipelineConfig = DEFAULT) -> dict[str, str]:
-    """Batch build of the gold tables from silver: quality windows, features, summaries."""
+    """Batch build of the gold tables from silver: quality windows, features, summaries.
+
+    Quality and feature windows come from one aggregate over silver (one scan, one
+    shuffle); its result is checkpointed to the shared folder so both tables are written
+    from it without recomputing, and a lost executor does not send the job back to silver.
+    """
     lake = {
         "qc_windowed": f"{root}/gold/qc_windowed",
         "features": f"{root}/gold/features",
         "qc_flight_summary": f"{root}/gold/qc_flight_summary",
     }
-    write_gold(quality_windows(silver, cfg), lake["qc_windowed"])
-    write_gold(feature_windows(silver, cfg), lake["features"])
+    _ensure_checkpoint_dir(spark)
+    windows = combined_windows(silver, cfg).checkpoint()
+    write_gold(windows.select(*QUALITY_COLUMNS), lake["qc_windowed"])
+    write_gold(windows.select(*FEATURE_COLUMNS), lake["features"])
     qc = spark.read.parquet(lake["qc_windowed"]).drop("window_date")
     quality_summary(qc, cfg).write.mode("overwrite").parquet(lake["qc_flight_summary"])
     return lake
@@ -198,6 +211,12 @@ def _ms(ts: str | datetime | None) -> int | None:
     return int(ts.timestamp() * 1000)
 
 
+def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Reliable checkpoints go to the shared work folder (``spark.checkpoint.dir``)."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
+
+
 def _iso(ms: int) -> str:
     """Epoch milliseconds as an ISO-8601 UTC timestamp (the form backfill ranges take)."""
     from datetime import timezone
@@ -259,8 +278,7 @@ def backfill(
                 ~_window_in_range("window_start", start_ms, end_ms)
             )
             new = new.unionByName(kept.select(*new.columns))
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
+        _ensure_checkpoint_dir(spark)
         new = new.checkpoint()
         (
             new.write.mode("overwrite")
