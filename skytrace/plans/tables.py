@@ -49,24 +49,45 @@ def compact(
     fmt: str = "parquet",
 ) -> str:
     """Rewrite the table at ``src`` into ``dst``: fewer, larger files, rows of one key
-    together and in ``order``. The rows are unchanged as a multiset.
+    together and in ``order``. The rows are unchanged as a multiset; a date-partitioned
+    gold table keeps its ``window_date`` partitions.
 
     Range partitioning on (key, order) samples the key distribution, so a key holding a
     large share of the rows is split over several files instead of one oversized task.
     """
     df = spark.read.format(fmt).load(src)
-    sort_cols = [key] + ([order] if order and order in df.columns else [])
+    parts = [c for c in ("window_date",) if c in df.columns]
+    sort_cols = parts + [key] + ([order] if order and order in df.columns else [])
     files = max(1, math.ceil(df.count() / rows_per_file))
-    (
+    writer = (
         df.repartitionByRange(files, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .write.format(fmt)
         .mode("errorifexists")
-        .save(dst)
     )
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.save(dst)
     return dst
 
 
+def is_stream_sink(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is the output folder of a streaming file sink (it holds the
+    sink's ``_spark_metadata`` commit log)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    log = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_spark_metadata")
+    return bool(log.getFileSystem(conf).exists(log))
+
+
+def _order_column(name: str) -> str:
+    if name == "qc_flight_summary":
+        return "win_start"
+    if name in ("qc_windowed", "features"):
+        return "window_start"
+    return "timestamp"
+
+
 def compact_layers(
     spark: SparkSession,
     tables: dict[str, str],
@@ -74,17 +95,19 @@ def compact_layers(
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     streaming_paths: set[str] | None = None,
 ) -> dict[str, str]:
-    """Compact each named table into ``out_root/<name>``, skipping folders a running stream
-    appends to; re-points a catalog table of that name when one exists. Returns new paths."""
+    """Compact each named layer table into ``out_root/<name>`` and re-point a catalog table
+    of that name when one exists. Returns the new folders.
+
+    Folders a stream appends to are left untouched: the ones listed in
+    ``streaming_paths`` and every streaming file-sink folder, since re-pointing readers to
+    a copy would hide the rows the stream keeps appending.
+    """
     busy = streaming_paths or set()
     moved = {}
     for name, path in tables.items():
-        if path in busy:
+        if path in busy or is_stream_sink(spark, path):
             continue
-        order = "window_start" if "window" in name or name == "features" else "timestamp"
-        if name == "qc_flight_summary":
-            order = "win_start"
-        moved[name] = compact(spark, path, f"{out_root}/{name}", order=order, rows_per_file=rows_per_file)
+        moved[name] = compact(spark, path, f"{out_root}/{name}", order=_order_column(name), rows_per_file=rows_per_file)
         qualified = f"{DATABASE}.{name}"
         if spark.catalog.tableExists(qualified):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{moved[name]}'")
@@ -95,10 +118,16 @@ def compact_layers(
 
 
 def compact_and_cluster(spark: SparkSession, base: str) -> DataFrame:
-    """Compact the gateway sample table (standing in for bronze), clustered by flight."""
+    """Build silver and gold from the sample table (standing in for bronze), compact all
+    five layer tables clustered by flight, and return the compacted bronze rows."""
     run = new_run_dir(spark, "compact_and_cluster")
-    src = f"{base.rstrip('/')}/{SAMPLES}.parquet"
-    return spark.read.parquet(compact(spark, src, f"{run}/bronze"))
+    bronze = f"{base.rstrip('/')}/{SAMPLES}.parquet"
+    silver = f"{run}/silver"
+    refine_to_silver(load(spark, base, SAMPLES)).write.parquet(silver)
+    lake = build_gold(spark, spark.read.parquet(silver), run)
+    layers = {"bronze": bronze, "silver": silver, **lake}
+    moved = compact_layers(spark, layers, f"{run}/compacted")
+    return spark.read.parquet(moved["bronze"])
 
 
 # ---------------------------------------------------------------- catalog

@@ -66,3 +66,25 @@ def test_register_catalog_views(spark, sf0001):
     n_flights = spark.table("flight.qc_windowed").select("flight_id").distinct().count()
     assert spark.table("flight.flight_summary").count() == n_flights
     assert spark.table("qc_rules").count() == spark.table("flight.qc_windowed").count()
+
+
+def test_compact_layers_skips_stream_sinks_and_keeps_partitions(spark, sf0001):
+    from skytrace.schema import gateway_sample_schema
+    from skytrace.sources.readers import stream_files
+    from skytrace.streaming.jobs import AVAILABLE_NOW, start_quality
+    from skytrace.streaming.sinks import drain
+
+    work = tempfile.mkdtemp()
+    samples = load(spark, sf0001, SAMPLES)
+    batch_gold = f"{work}/gold_batch"
+    tables.write_gold(quality_windows(samples), batch_gold)
+    stream_gold = f"{work}/gold_stream"
+    stream = stream_files(spark, f"{sf0001}/{SAMPLES}.parquet*", gateway_sample_schema())
+    drain(start_quality(stream, stream_gold, f"{work}/chk", AVAILABLE_NOW))
+    assert tables.is_stream_sink(spark, stream_gold) and not tables.is_stream_sink(spark, batch_gold)
+    moved = tables.compact_layers(spark, {"qc_windowed": batch_gold, "features": stream_gold}, f"{work}/out")
+    assert set(moved) == {"qc_windowed"}
+    out = spark.read.parquet(moved["qc_windowed"])
+    assert "window_date" in out.columns
+    assert _multiset(out) == _multiset(spark.read.parquet(batch_gold))
+    assert any(d.startswith("window_date=") for d in os.listdir(moved["qc_windowed"]))
