@@ -84,8 +84,17 @@ def eventhubs_stream(spark: SparkSession, options: dict[str, str]) -> StreamFact
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> StreamFactory:
     """Factory for new files in a landing folder, one row per file (binary-file layout)."""
 
+    listing = T.StructType(
+        [
+            T.StructField("path", T.StringType(), False),
+            T.StructField("modificationTime", T.TimestampType(), False),
+            T.StructField("length", T.LongType(), False),
+            T.StructField("content", T.BinaryType(), True),
+        ]
+    )
+
     def make() -> DataFrame:
-        r = spark.readStream.format("binaryFile")
+        r = spark.readStream.format("binaryFile").schema(listing)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
         df = r.load(folder)

@@ -57,3 +57,42 @@ def test_bronze_event_time_is_exact_and_ingest_stamp_injectable(spark):
     assert all(r.ingest_ts.year == 2026 for r in out)
     bad = [r for r in out if r.raw == "not json"][0]
     assert bad.timestamp is None and bad.event_ts is None
+
+
+def test_landing_folder_stream_picks_each_file_once(spark):
+    from skytrace.sources.readers import landing_stream
+    from skytrace.streaming.jobs import AVAILABLE_NOW, start_bronze
+    from skytrace.streaming.sinks import drain
+
+    # made-up landing files: BOM, CRLF, a legacy key header, quoted numbers, a cut-off line
+    fields = "timestamp,seq,flight_id,ax,ay,az,gx,gy,gz,mx,my,mz,roll,pitch,yaw,cmd_ail,cmd_elev,cmd_rud,rssi,emi_noise"
+    land = tempfile.mkdtemp()
+    with open(f"{land}/a.csv", "wb") as f:
+        f.write(("\ufeff" + fields + "\r\n1,1,F,1,2,3,4,5,6,7,8,9,10,11,12,0.1,0.2,0.3,-50,NaN\r\n\r\n"
+                 '2,2,F,"1.5",,3,4,5,6,7,8,9,10,11,12,0.1,0.2,0.3,-50,0.2\r\n3,3,F,1,2').encode("utf-8"))
+    with open(f"{land}/b.csv", "w") as f:
+        f.write(fields.replace("flight_id", "drone_id") + "\n4,4,G,1,2,3,4,5,6,7,8,9,10,11,12,0.1,0.2,0.3,-50,0.2\n")
+    with open(f"{land}/c.json", "w") as f:
+        f.write('{"timestamp": 5, "seq": 5, "flight_id": "H"}\n{"timestamp": 6, "se\n')
+    work = tempfile.mkdtemp()
+
+    def run(fmt):
+        sources = IngestSources(eventhubs=_boom, kafka=_boom, landing=landing_stream(spark, land), landing_format=fmt)
+        drain(start_bronze("autoloader", sources, f"{work}/{fmt}", f"{work}/chk_{fmt}", AVAILABLE_NOW))
+        return spark.read.parquet(f"{work}/{fmt}")
+
+    csv = run("csv").collect()
+    by_seq = {r.seq: r for r in csv}
+    assert sorted(by_seq) == [1, 2, 3, 4]
+    assert by_seq[1].flight_id == "F" and by_seq[1].emi_noise != by_seq[1].emi_noise  # NaN
+    assert by_seq[2].ax == 1.5 and by_seq[2].ay is None
+    assert by_seq[3].ay == 2.0 and by_seq[3].az is None
+    assert by_seq[4].flight_id is None
+    assert by_seq[1].event_ts is not None and by_seq[1].raw.startswith("{")
+    js = run("json").collect()
+    assert sorted((r.seq, r.flight_id) for r in js if r.seq is not None) == [(5, "H")]
+    assert len(js) == 2
+    # a new file is picked up once; files already read are not read again
+    with open(f"{land}/d.csv", "w") as f:
+        f.write(fields + "\n7,7,F,1,2,3,4,5,6,7,8,9,10,11,12,0.1,0.2,0.3,-50,0.2\n")
+    assert sorted(r.seq for r in run("csv").collect()) == [1, 2, 3, 4, 7]
