@@ -83,7 +83,7 @@ def landing_file_audit(spark: SparkSession, base: str) -> DataFrame:
     return file_audit(load(spark, base, LANDING))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 # Independent DuckDB statements over the input tables stating what each report returns.
 # Payload parsing and landing-file parsing follow Spark's JSON and CSV readers and are
 # checked against a plain-Python parser in the tests instead.

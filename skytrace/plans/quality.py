@@ -69,7 +69,7 @@ def imu_noise_by_flight(spark: SparkSession, base: str, cfg: PipelineConfig = DE
     return rollups.motion_noise(qc_windowed_gold(spark, base, cfg))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 # Independent DuckDB statements over the input tables (registered as views under their
 # names) stating what each report returns; the tests compare the jobs against them.
 

@@ -32,7 +32,7 @@ from skytrace.plans.layout import SAMPLES, load, new_run_dir, work_root
 DEFAULT_ROWS_PER_FILE = 2_000_000
 DATABASE = "flight"
 
-# reference SQL: compaction returns the input rows unchanged
+# checking SQL: compaction returns the input rows unchanged
 BRONZE_ROWS_SQL = "SELECT * FROM telemetry_samples"
 
 
