@@ -32,9 +32,9 @@ def start_bronze(
     trigger: dict | None = None,
     fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Ingest the chosen source into the bronze table."""
+    """Ingest the chosen source into the bronze table (stateless: no shuffle)."""
     df = bronze_stream(source, sources).select(*BRONZE_COLUMNS)
-    return append_stream(df, path, checkpoint, fmt, trigger, query_name=None)
+    return append_stream(df, path, checkpoint, fmt, trigger)
 
 
 def start_silver(
@@ -45,25 +45,29 @@ def start_silver(
     trigger: dict | None = None,
     cfg: PipelineConfig = DEFAULT,
     fmt: str = "parquet",
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Refine a bronze stream into the silver table with carried sequence gaps."""
-    return append_stream(stream_to_silver(bronze, source, cfg), path, checkpoint, fmt, trigger)
+    return append_stream(stream_to_silver(bronze, source, cfg), path, checkpoint, fmt, trigger,
+                         shuffle_partitions=shuffle_partitions)
 
 
 def start_quality(
     silver: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, cfg: PipelineConfig = DEFAULT,
-    fmt: str = "parquet",
+    fmt: str = "parquet", shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each final 100 ms quality window to the gold quality table."""
-    return append_stream(quality_windows(silver, cfg), path, checkpoint, fmt, trigger)
+    return append_stream(quality_windows(silver, cfg), path, checkpoint, fmt, trigger,
+                         shuffle_partitions=shuffle_partitions)
 
 
 def start_features(
     silver: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, cfg: PipelineConfig = DEFAULT,
-    fmt: str = "parquet",
+    fmt: str = "parquet", shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each final 100 ms feature window to the gold features table."""
-    return append_stream(feature_windows(silver, cfg), path, checkpoint, fmt, trigger)
+    return append_stream(feature_windows(silver, cfg), path, checkpoint, fmt, trigger,
+                         shuffle_partitions=shuffle_partitions)
 
 
 def start_summary(
@@ -74,11 +78,13 @@ def start_summary(
     trigger: dict | None = None,
     cfg: PipelineConfig = DEFAULT,
     fmt: str = "parquet",
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Roll the gold quality stream into 10-minute summaries, registered as ``table``."""
     if table and "." in table:
         quality.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-    return append_stream(quality_summary(quality, cfg), path, checkpoint, fmt, trigger, table=table)
+    return append_stream(quality_summary(quality, cfg), path, checkpoint, fmt, trigger, table=table,
+                         shuffle_partitions=shuffle_partitions)
 
 
 def tail(spark: SparkSession, path: str, like: DataFrame | None = None, max_files_per_trigger: int | None = None,

@@ -21,12 +21,24 @@ def append_stream(
     partition_by: list[str] | None = None,
     table: str | None = None,
     query_name: str | None = None,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start appending ``df`` to the table at ``path`` (optionally registered as ``table``).
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (e.g. ``{"availableNow": True}``
     to drain what is available and stop, or ``{"processingTime": "10 seconds"}``).
+    ``shuffle_partitions`` sets the number of state partitions of a new query; Spark keeps
+    it in the checkpoint, so it only matters on the first start. It should follow the
+    expected state size, not the default shuffle setting of batch jobs.
     """
+    if shuffle_partitions:
+        conf = df.sparkSession.conf
+        before = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        try:
+            return append_stream(df, path, checkpoint, fmt, trigger, partition_by, table, query_name)
+        finally:
+            conf.set("spark.sql.shuffle.partitions", before)
     w = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
