@@ -43,6 +43,12 @@ def floor_to_ms(ts: Column | str, size_ms: int) -> Column:
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(size_ms)))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone (used as the
+    partition value of date-partitioned tables, which must not move with the zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(_col(ts)) / 86_400_000).cast("int"))
+
+
 def flag_int(cond: Column) -> Column:
     """1 when ``cond`` is true, 0 when false (NULL stays NULL)."""
     return cond.cast("int")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
+from skytrace.functions.columns import utc_date
 from skytrace.operators.arrival import late_rows
 from skytrace.operators.rollups import emi_correlation, quality_summary
 from skytrace.operators.windows import (
@@ -185,7 +186,7 @@ def dashboard_views(database: str = DATABASE) -> list[str]:
 def write_gold(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write gold windows partitioned by the UTC date of the window start."""
     (
-        df.withColumn("window_date", F.to_date(F.col("window_start")))
+        df.withColumn("window_date", utc_date("window_start"))
         .write.mode(mode)
         .partitionBy("window_date")
         .parquet(path)
@@ -296,7 +297,7 @@ def backfill(
         if start_ms is None and end_ms is None:
             write_gold(recomputed, path, "overwrite")
             continue
-        new = recomputed.withColumn("window_date", F.to_date("window_start"))
+        new = recomputed.withColumn("window_date", utc_date("window_start"))
         dates = new.select("window_date").distinct()
         try:
             old = spark.read.parquet(path)

@@ -88,3 +88,16 @@ def test_compact_layers_skips_stream_sinks_and_keeps_partitions(spark, sf0001):
     assert "window_date" in out.columns
     assert _multiset(out) == _multiset(spark.read.parquet(batch_gold))
     assert any(d.startswith("window_date=") for d in os.listdir(moved["qc_windowed"]))
+
+
+def test_window_date_does_not_follow_session_zone(spark, sf0001):
+    from skytrace.functions.columns import utc_date
+
+    df = spark.createDataFrame([(1_772_495_999_950,)], "ms long").select(F.timestamp_millis("ms").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        local = df.select(utc_date("t").cast("string").alias("d")).first().d
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert local == "2026-03-02"
