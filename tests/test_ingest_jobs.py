@@ -96,3 +96,27 @@ def test_landing_folder_stream_picks_each_file_once(spark):
     with open(f"{land}/d.csv", "w") as f:
         f.write(fields + "\n7,7,F,1,2,3,4,5,6,7,8,9,10,11,12,0.1,0.2,0.3,-50,0.2\n")
     assert sorted(r.seq for r in run("csv").collect()) == [1, 2, 3, 4, 7]
+
+
+@pytest.mark.parametrize("job,table,decode", [
+    ("kafka_to_bronze", BROKER, "broker"),
+    ("hub_to_bronze", HUB, "hub"),
+    ("csv_landing_to_bronze", LANDING, "csv"),
+    ("json_landing_to_bronze", LANDING, "json"),
+])
+def test_bronze_streams_equal_batch_decoding(spark, odd, job, table, decode):
+    from skytrace.plans import streams
+    from skytrace.sources.landing import csv_to_bronze, json_to_bronze
+    from skytrace.sources.payloads import broker_to_raw, hub_to_raw
+
+    streamed = getattr(streams, job)(spark, odd).drop("ingest_ts")
+    src = load(spark, odd, table)
+    batch = {
+        "broker": lambda: to_bronze(broker_to_raw(src)),
+        "hub": lambda: to_bronze(hub_to_raw(src)),
+        "csv": lambda: csv_to_bronze(src),
+        "json": lambda: json_to_bronze(src),
+    }[decode]().drop("ingest_ts")
+    assert streamed.columns == batch.columns
+    assert sorted(map(repr, spark_rows(streamed)[1])) == sorted(map(repr, spark_rows(batch)[1]))
+    assert streamed.count() > 0
