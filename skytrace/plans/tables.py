@@ -54,15 +54,20 @@ def compact(
     gold table keeps its ``window_date`` partitions.
 
     Range partitioning on (key, order) samples the key distribution, so a key holding a
-    large share of the rows is split over several files instead of one oversized task.
+    large share of the rows is split over several files instead of one oversized task; a
+    row id as the last range key splits even a mass of identical copies. The id comes from
+    the scan position, so a retried task recomputes the same ids.
     """
     df = spark.read.format(fmt).load(src)
-    parts = [c for c in ("window_date",) if c in df.columns]
-    sort_cols = parts + [key] + ([order] if order and order in df.columns else [])
+    cols = df.columns
+    parts = [c for c in ("window_date",) if c in cols]
+    sort_cols = parts + [key] + ([order] if order and order in cols else [])
     files = max(1, math.ceil(df.count() / rows_per_file))
     writer = (
-        df.repartitionByRange(files, *sort_cols)
+        df.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(files, *sort_cols, "_row")
         .sortWithinPartitions(*sort_cols)
+        .select(*cols)
         .write.format(fmt)
         .mode("errorifexists")
     )

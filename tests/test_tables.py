@@ -101,3 +101,16 @@ def test_window_date_does_not_follow_session_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert local == "2026-03-02"
+
+
+def test_compaction_splits_a_mass_of_copies(spark):
+    from tests.helpers import T0, sample, samples_df
+
+    work = tempfile.mkdtemp()
+    rows = [sample(T0, 1)] * 400 + [sample(T0 + i, i) for i in range(2, 40)]
+    samples_df(spark, rows).repartition(4).write.parquet(f"{work}/src")
+    tables.compact(spark, f"{work}/src", f"{work}/dst", rows_per_file=100)
+    out = spark.read.parquet(f"{work}/dst")
+    per_file = out.filter(F.col("seq") == 1).groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) >= 3 and sum(r["count"] for r in per_file) == 400
+    assert out.count() == len(rows)
