@@ -10,8 +10,8 @@ large landing backlog parallelises by file.
 CSV cells map to the sample fields by header name, exactly: older firmware heading the key
 column ``drone_id`` yields a NULL flight key, extra columns are ignored, and a short line
 gives NULL for its missing cells. A cell that is not a value of its field's type is NULL.
-Each CSV row is kept as JSON text (``raw``) and bronze parses that text, so CSV and JSON
-files reach bronze through one parser.
+Each CSV row is also kept as JSON text (``raw``) that the sample parser reads back to the
+same values, so bronze rows from every source carry their message in one form.
 """
 
 from __future__ import annotations
