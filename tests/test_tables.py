@@ -114,3 +114,15 @@ def test_compaction_splits_a_mass_of_copies(spark):
     per_file = out.filter(F.col("seq") == 1).groupBy(F.input_file_name()).count().collect()
     assert len(per_file) >= 3 and sum(r["count"] for r in per_file) == 400
     assert out.count() == len(rows)
+
+
+def test_job_graph_output_equals_scored_windows(spark, sf0001):
+    work = tempfile.mkdtemp()
+    silver = f"{work}/silver"
+    refine_to_silver(load(spark, sf0001, SAMPLES)).write.parquet(silver)
+    out = tables.run_job_graph(spark, silver, work)
+    assert set(out) == {"qc_windowed", "features", "qc_flight_summary"}
+    got = spark.read.parquet(out["qc_windowed"]).drop("window_date")
+    assert _multiset(got) == _multiset(quality_windows(load(spark, sf0001, SAMPLES)))
+    corr = spark.read.parquet(f"{work}/gold/emi_perf_corr")
+    assert corr.count() == got.select("flight_id").distinct().count()
