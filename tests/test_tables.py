@@ -13,8 +13,10 @@ from skytrace.plans.layout import SAMPLES, load, table_path
 from tests.compare import spark_rows
 
 
-def _multiset(df):
+def _multiset(df, digits=None):
     cols, rows = spark_rows(df.select(*sorted(df.columns)))
+    if digits is not None:
+        rows = [tuple(round(v, digits) if isinstance(v, float) else v for v in r) for r in rows]
     return sorted(map(repr, rows))
 
 
@@ -123,6 +125,7 @@ def test_job_graph_output_equals_scored_windows(spark, sf0001):
     out = tables.run_job_graph(spark, silver, work)
     assert set(out) == {"qc_windowed", "features", "qc_flight_summary"}
     got = spark.read.parquet(out["qc_windowed"]).drop("window_date")
-    assert _multiset(got) == _multiset(quality_windows(load(spark, sf0001, SAMPLES)))
+    # sums may add up in another order once silver is read back from files
+    assert _multiset(got, 9) == _multiset(quality_windows(load(spark, sf0001, SAMPLES)), 9)
     corr = spark.read.parquet(f"{work}/gold/emi_perf_corr")
     assert corr.count() == got.select("flight_id").distinct().count()
