@@ -82,8 +82,10 @@ def previous_sample(
     )
     carried = carried.drop("_n")
     hot_keys = summary.filter(F.col("_n") > hot_rows).select(key, "_chunk")
-    # one small action on the chunk table decides whether the copy path is needed at all
-    has_hot = not hot_keys.isEmpty()
+    # whether the copy path is needed at all: no chunk can be hot when the whole input is
+    # smaller than the threshold (a row count of a table scan reads file metadata only);
+    # otherwise one small action on the chunk table decides
+    has_hot = df.count() > hot_rows and not hot_keys.isEmpty()
 
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(t, s, *tiebreak)
     normal_rows = valid.join(F.broadcast(hot_keys), [key, "_chunk"], "left_anti") if has_hot else valid
