@@ -2,7 +2,8 @@
 
     python -m skytrace list
     python -m skytrace run flight_summary_view /lake/input --show 20
-    spark-submit skytrace/__main__.py run qc_windowed_gold /lake/input --out /lake/gold/qc --mode append
+    spark-submit --py-files skytrace.zip skytrace/__main__.py run qc_windowed_gold /lake/input \
+        --out /lake/gold/qc --mode append
 
 The session gets the settings of ``skytrace.config.CLUSTER_SETTINGS`` that are not set
 already (for example by ``spark-submit --conf``).

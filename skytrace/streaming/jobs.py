@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skytrace.config import DEFAULT, PipelineConfig
+from skytrace.functions.columns import utc_date
 from skytrace.operators.rollups import quality_summary
 from skytrace.operators.windows import feature_windows, quality_windows
 from skytrace.schema import BRONZE_COLUMNS
@@ -52,22 +53,30 @@ def start_silver(
                          shuffle_partitions=shuffle_partitions)
 
 
+def _by_date(windows: DataFrame, partition_by_date: bool) -> tuple[DataFrame, list[str] | None]:
+    if not partition_by_date:
+        return windows, None
+    return windows.withColumn("window_date", utc_date("window_start")), ["window_date"]
+
+
 def start_quality(
     silver: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, cfg: PipelineConfig = DEFAULT,
-    fmt: str = "parquet", shuffle_partitions: int | None = None,
+    fmt: str = "parquet", shuffle_partitions: int | None = None, partition_by_date: bool = False,
 ) -> StreamingQuery:
-    """Append each final 100 ms quality window to the gold quality table."""
-    return append_stream(quality_windows(silver, cfg), path, checkpoint, fmt, trigger,
-                         shuffle_partitions=shuffle_partitions)
+    """Append each final 100 ms quality window to the gold quality table (optionally in
+    UTC-date folders, so date-bounded readers and compaction of closed days prune)."""
+    df, parts = _by_date(quality_windows(silver, cfg), partition_by_date)
+    return append_stream(df, path, checkpoint, fmt, trigger, partition_by=parts, shuffle_partitions=shuffle_partitions)
 
 
 def start_features(
     silver: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, cfg: PipelineConfig = DEFAULT,
-    fmt: str = "parquet", shuffle_partitions: int | None = None,
+    fmt: str = "parquet", shuffle_partitions: int | None = None, partition_by_date: bool = False,
 ) -> StreamingQuery:
-    """Append each final 100 ms feature window to the gold features table."""
-    return append_stream(feature_windows(silver, cfg), path, checkpoint, fmt, trigger,
-                         shuffle_partitions=shuffle_partitions)
+    """Append each final 100 ms feature window to the gold features table (optionally in
+    UTC-date folders)."""
+    df, parts = _by_date(feature_windows(silver, cfg), partition_by_date)
+    return append_stream(df, path, checkpoint, fmt, trigger, partition_by=parts, shuffle_partitions=shuffle_partitions)
 
 
 def start_summary(

@@ -70,3 +70,13 @@ def test_stream_sequence_gap_carries_state(spark):
     # a NaN reading survives the stateful step as NaN, not NULL
     nan_rows = [r for r in rows if r.seq == 2]
     assert nan_rows[0].emi_noise != nan_rows[0].emi_noise
+
+
+def test_quality_stream_can_write_date_folders(spark):
+    work = tempfile.mkdtemp()
+    inp, out, chk = f"{work}/in", f"{work}/gold", f"{work}/chk"
+    _feed(spark, inp, 0, [sample(BASE_MS + i, i) for i in range(3)] + [sample(BASE_MS + 10_000, 9)])
+    drain(start_quality(_stream(spark, inp), out, chk, AVAILABLE_NOW, partition_by_date=True))
+    assert any(d.startswith("window_date=") for d in os.listdir(out))
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and str(rows[0].window_date) == "2024-01-01"
