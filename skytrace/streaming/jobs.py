@@ -101,3 +101,50 @@ def tail(spark: SparkSession, path: str, like: DataFrame | None = None, max_file
     """Stream a layer table written by a previous hop (schema taken from its snapshot)."""
     schema = (like if like is not None else spark.read.format(fmt).load(path)).schema
     return stream_files(spark, path, schema, fmt, max_files_per_trigger)
+
+
+def start_flow(
+    spark: SparkSession,
+    source: str,
+    sources: IngestSources,
+    lake: str,
+    checkpoints: str,
+    trigger: dict | None = None,
+    cfg: PipelineConfig = DEFAULT,
+    shuffle_partitions: int | None = None,
+    drain_each: bool = False,
+    summary_table: str | None = "flight.qc_flight_summary",
+) -> dict[str, StreamingQuery]:
+    """Start every hop: source -> bronze -> silver -> gold quality and features -> summary.
+
+    Tables go under ``lake`` (``bronze``, ``silver``, ``gold/qc_windowed``,
+    ``gold/features``, ``gold/qc_flight_summary``) and each query keeps its own checkpoint
+    under ``checkpoints``, so every hop restarts on its own. A hop tails the previous
+    hop's table with the schema that hop's transform declares, so no snapshot is needed
+    before data arrives. With ``drain_each`` (for ``availableNow`` runs) each hop finishes
+    before the next starts.
+    """
+    from skytrace.streaming.sinks import drain
+
+    def run(q: StreamingQuery) -> StreamingQuery:
+        return drain(q) if drain_each else q
+
+    queries: dict[str, StreamingQuery] = {}
+    bronze_df = bronze_stream(source, sources).select(*BRONZE_COLUMNS)
+    queries["bronze"] = run(append_stream(bronze_df, f"{lake}/bronze", f"{checkpoints}/bronze", trigger=trigger))
+    bronze = stream_files(spark, f"{lake}/bronze", bronze_df.schema)
+    silver_df = stream_to_silver(bronze, source, cfg)
+    queries["silver"] = run(
+        append_stream(silver_df, f"{lake}/silver", f"{checkpoints}/silver", trigger=trigger,
+                      shuffle_partitions=shuffle_partitions)
+    )
+    silver = stream_files(spark, f"{lake}/silver", silver_df.schema)
+    queries["qc_windowed"] = run(start_quality(silver, f"{lake}/gold/qc_windowed", f"{checkpoints}/qc_windowed",
+                                               trigger, cfg, shuffle_partitions=shuffle_partitions))
+    queries["features"] = run(start_features(silver, f"{lake}/gold/features", f"{checkpoints}/features",
+                                             trigger, cfg, shuffle_partitions=shuffle_partitions))
+    windows = stream_files(spark, f"{lake}/gold/qc_windowed", quality_windows(silver, cfg).schema)
+    queries["qc_flight_summary"] = run(start_summary(windows, f"{lake}/gold/qc_flight_summary",
+                                                     f"{checkpoints}/qc_flight_summary", summary_table, trigger, cfg,
+                                                     shuffle_partitions=shuffle_partitions))
+    return queries

@@ -80,3 +80,32 @@ def test_quality_stream_can_write_date_folders(spark):
     assert any(d.startswith("window_date=") for d in os.listdir(out))
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1 and str(rows[0].window_date) == "2024-01-01"
+
+
+def test_whole_flow_from_landing_folder(spark):
+    from skytrace.sources.readers import IngestSources, landing_stream
+    from skytrace.streaming.jobs import start_flow
+
+    # made-up landing file: one flight, 12 samples in one window, then two single samples
+    # 30 and 60 minutes later that move both watermarks past the first 10-minute bucket
+    fields = "timestamp,seq,flight_id,ax,ay,az,gx,gy,gz,mx,my,mz,roll,pitch,yaw,cmd_ail,cmd_elev,cmd_rud,rssi,emi_noise"
+    land, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    lines = [f"{BASE_MS + i},{i},F,1,2,3,4,5,6,7,8,9,10,11,12,0.1,0.2,0.3,-50,0.2" for i in range(12)]
+    for k, minutes in enumerate((30, 60)):
+        lines.append(f"{BASE_MS + minutes * 60_000},{100 + k},F,1,2,3,4,5,6,7,8,9,10,11,12,0.1,0.2,0.3,-50,0.2")
+    with open(f"{land}/a.csv", "w") as f:
+        f.write(fields + "\n" + "\n".join(lines) + "\n")
+
+    def unused():
+        raise AssertionError("only the landing folder is read")
+
+    sources = IngestSources(eventhubs=unused, kafka=unused, landing=landing_stream(spark, land))
+    qs = start_flow(spark, "autoloader", sources, f"{work}/lake", f"{work}/chk", AVAILABLE_NOW,
+                    shuffle_partitions=2, drain_each=True, summary_table=None)
+    assert set(qs) == {"bronze", "silver", "qc_windowed", "features", "qc_flight_summary"}
+    silver = spark.read.parquet(f"{work}/lake/silver")
+    assert silver.count() == 14 and {r.source for r in silver.select("source").collect()} == {"autoloader"}
+    qc = spark.read.parquet(f"{work}/lake/gold/qc_windowed").collect()
+    assert sorted((r["count"], r.qc_score) for r in qc) == [(1, 60), (12, 100)]
+    summary = spark.read.parquet(f"{work}/lake/gold/qc_flight_summary").collect()
+    assert [(r.windows, r.qc_avg) for r in summary] == [(1, 100.0)]
