@@ -114,6 +114,7 @@ def start_flow(
     shuffle_partitions: int | None = None,
     drain_each: bool = False,
     summary_table: str | None = "flight.qc_flight_summary",
+    tail_files_per_trigger: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start every hop: source -> bronze -> silver -> gold quality and features -> summary.
 
@@ -122,7 +123,8 @@ def start_flow(
     under ``checkpoints``, so every hop restarts on its own. A hop tails the previous
     hop's table with the schema that hop's transform declares, so no snapshot is needed
     before data arrives. With ``drain_each`` (for ``availableNow`` runs) each hop finishes
-    before the next starts.
+    before the next starts; ``tail_files_per_trigger`` bounds the micro-batches of the
+    downstream hops.
     """
     from skytrace.streaming.sinks import drain
 
@@ -132,18 +134,20 @@ def start_flow(
     queries: dict[str, StreamingQuery] = {}
     bronze_df = bronze_stream(source, sources).select(*BRONZE_COLUMNS)
     queries["bronze"] = run(append_stream(bronze_df, f"{lake}/bronze", f"{checkpoints}/bronze", trigger=trigger))
-    bronze = stream_files(spark, f"{lake}/bronze", bronze_df.schema)
+    per = tail_files_per_trigger
+    bronze = stream_files(spark, f"{lake}/bronze", bronze_df.schema, max_files_per_trigger=per)
     silver_df = stream_to_silver(bronze, source, cfg)
     queries["silver"] = run(
         append_stream(silver_df, f"{lake}/silver", f"{checkpoints}/silver", trigger=trigger,
                       shuffle_partitions=shuffle_partitions)
     )
-    silver = stream_files(spark, f"{lake}/silver", silver_df.schema)
+    silver = stream_files(spark, f"{lake}/silver", silver_df.schema, max_files_per_trigger=per)
     queries["qc_windowed"] = run(start_quality(silver, f"{lake}/gold/qc_windowed", f"{checkpoints}/qc_windowed",
                                                trigger, cfg, shuffle_partitions=shuffle_partitions))
     queries["features"] = run(start_features(silver, f"{lake}/gold/features", f"{checkpoints}/features",
                                              trigger, cfg, shuffle_partitions=shuffle_partitions))
-    windows = stream_files(spark, f"{lake}/gold/qc_windowed", quality_windows(silver, cfg).schema)
+    windows = stream_files(spark, f"{lake}/gold/qc_windowed", quality_windows(silver, cfg).schema,
+                           max_files_per_trigger=per)
     queries["qc_flight_summary"] = run(start_summary(windows, f"{lake}/gold/qc_flight_summary",
                                                      f"{checkpoints}/qc_flight_summary", summary_table, trigger, cfg,
                                                      shuffle_partitions=shuffle_partitions))
