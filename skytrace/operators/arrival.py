@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
+from skytrace.functions.columns import epoch_ms_to_timestamp
 
 DEFAULT_BUCKET_US = 100_000  # arrival buckets of 100 ms
 BUCKETS_PER_GROUP = 600  # one group spans a minute of arrivals
@@ -29,7 +30,8 @@ BUCKETS_PER_GROUP = 600  # one group spans a minute of arrivals
 def arrival_delay(samples: DataFrame, cfg: PipelineConfig = DEFAULT) -> DataFrame:
     """Per flight: samples, mean and max delay from event time to gateway arrival (ms,
     fractions kept) and rows later than the lateness budget."""
-    delay = (F.unix_micros("arrived_at") - F.col(cfg.time_ms) * 1000) / 1000.0
+    # try_ arithmetic: a corrupt event time gives a NULL delay instead of failing the job
+    delay = F.try_subtract(F.unix_micros("arrived_at"), F.try_multiply(F.col(cfg.time_ms), F.lit(1000))) / 1000.0
     return (
         samples.filter(F.col(cfg.time_ms).isNotNull())
         .withColumn("delay_ms", delay)
@@ -78,7 +80,7 @@ def late_rows(samples: DataFrame, cfg: PipelineConfig = DEFAULT, bucket_us: int
     seen = instants.join(_prefix_max_before(bucket_max), "_bucket", "left").select(
         "_arr", F.greatest("_before_in_bucket", "_before_bucket").alias("_seen")
     )
-    wstart = F.col(t) - F.pmod(F.col(t), F.lit(size))
+    wstart = F.try_subtract(F.col(t), F.pmod(F.col(t), F.lit(size)))
     return (
         samples.filter(F.col(t).isNotNull())
         .withColumn("_arr", arr)
@@ -86,7 +88,10 @@ def late_rows(samples: DataFrame, cfg: PipelineConfig = DEFAULT, bucket_us: int
         .withColumn("_window_start_ms", wstart)
         .withColumn(
             "is_late",
-            F.coalesce(wstart + size <= F.col("_seen") - cfg.sample_lateness_ms, F.lit(False)),
+            F.coalesce(
+                F.try_add(wstart, F.lit(size)) <= F.try_subtract(F.col("_seen"), F.lit(cfg.sample_lateness_ms)),
+                F.lit(False),
+            ),
         )
         .drop("_arr", "_seen")
     )
@@ -102,8 +107,8 @@ def late_windows(samples: DataFrame, cfg: PipelineConfig = DEFAULT, bucket_us: i
         .filter(F.col("late_rows") > 0)
         .select(
             cfg.key,
-            F.timestamp_millis("_window_start_ms").alias("window_start"),
-            F.timestamp_millis(F.col("_window_start_ms") + size).alias("window_end"),
+            epoch_ms_to_timestamp("_window_start_ms").alias("window_start"),
+            epoch_ms_to_timestamp(F.try_add(F.col("_window_start_ms"), F.lit(size))).alias("window_end"),
             "late_rows",
             "total_rows",
         )

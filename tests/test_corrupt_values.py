@@ -25,3 +25,15 @@ def test_sequence_gaps_survive_extreme_values(spark):
     # the first of the two rows at the top of the range follows (6, seq 3): -HUGE - 3
     # overflows a long and becomes NULL; the next step overflows as well
     assert got == [(5, None), (6, 2), (HUGE - 5, None), (HUGE - 1, None)]
+
+
+def test_arrival_reports_survive_extreme_event_times(spark):
+    from skytrace.operators.arrival import arrival_delay, late_windows
+
+    rows = [sample(HUGE - 5, 1, arrived_ms=T0), sample(T0, 2, arrived_ms=T0 + 100), sample(T0 + 5000, 3, arrived_ms=T0 + 200)]
+    df = samples_df(spark, rows)
+    d = {r.samples: r for r in arrival_delay(df).collect()}
+    assert d[3].max_delay_ms is not None
+    # both ordinary samples arrive after the one with the huge event time, so both are late
+    late = late_windows(df).collect()
+    assert sorted((r.late_rows, r.total_rows) for r in late) == [(1, 1), (1, 1)]
