@@ -375,4 +375,4 @@ def quality_features_compaction_graph(spark: SparkSession, base: str) -> DataFra
     silver_path = f"{run}/silver"
     refine_to_silver(load(spark, base, SAMPLES)).write.parquet(silver_path)
     out = run_job_graph(spark, silver_path, run)
-    return spark.read.parquet(out["qc_windowed"])
+    return spark.read.parquet(out["qc_windowed"]).drop("window_date")
