@@ -37,3 +37,14 @@ def test_arrival_reports_survive_extreme_event_times(spark):
     # both ordinary samples arrive after the one with the huge event time, so both are late
     late = late_windows(df).collect()
     assert sorted((r.late_rows, r.total_rows) for r in late) == [(1, 1), (1, 1)]
+
+
+def test_invalid_utf8_bytes_become_replacement_characters(spark):
+    from skytrace.sources.payloads import broker_to_raw
+
+    # made-up payloads: one with a stray 0xFF byte inside, one NULL
+    msgs = spark.createDataFrame([(bytearray(b'{"seq": 1, "note": "a\xffb"}'),), (None,)], "value binary")
+    raws = sorted((r.raw for r in broker_to_raw(msgs).collect()), key=lambda v: v is None)
+    assert raws[0] == '{"seq": 1, "note": "a�b"}' and raws[1] is None
+    parsed = to_bronze(broker_to_raw(msgs)).collect()
+    assert sorted(r.seq for r in parsed if r.seq is not None) == [1]
