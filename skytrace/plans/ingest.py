@@ -105,14 +105,15 @@ WITH gaps AS (
 
 SILVER_SQL = _GAPS + """
 SELECT "timestamp", seq, flight_id, ax, ay, az, gx, gy, gz, mx, my, mz, roll, pitch, yaw,
-       cmd_ail, cmd_elev, cmd_rud, rssi, emi_noise, source_file, arrived_at,
+       cmd_ail, cmd_elev, cmd_rud, rssi, emi_noise, source_file, CAST(arrived_at AS TIMESTAMP) AS arrived_at,
        epoch_ms("timestamp") AS ts, seq_gap, 'autoloader' AS source
 FROM gaps
 """
 
 REJECTED_SAMPLES_SQL = f"""
-SELECT *, CASE WHEN "timestamp" IS NULL THEN 'missing_timestamp'
-               WHEN seq IS NULL THEN 'missing_seq' ELSE 'missing_flight_id' END AS reason
+SELECT * REPLACE (CAST(arrived_at AS TIMESTAMP) AS arrived_at),
+       CASE WHEN "timestamp" IS NULL THEN 'missing_timestamp'
+            WHEN seq IS NULL THEN 'missing_seq' ELSE 'missing_flight_id' END AS reason
 FROM telemetry_samples WHERE NOT ({_KEYS_PRESENT})
 """
 

@@ -34,7 +34,7 @@ DEFAULT_ROWS_PER_FILE = 2_000_000
 DATABASE = "flight"
 
 # checking SQL: compaction returns the input rows unchanged
-BRONZE_ROWS_SQL = "SELECT * FROM telemetry_samples"
+BRONZE_ROWS_SQL = "SELECT * REPLACE (CAST(arrived_at AS TIMESTAMP) AS arrived_at) FROM telemetry_samples"
 
 
 # ---------------------------------------------------------------- compaction
