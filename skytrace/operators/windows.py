@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
 from skytrace.functions.columns import epoch_ms_to_timestamp
-from skytrace.schema import ATTITUDE_CHANNELS, COMMAND_CHANNELS, GYRO_CHANNELS, IMU_CHANNELS, MOTION_CHANNELS
+from skytrace.schema import GYRO_CHANNELS, IMU_CHANNELS, MOTION_CHANNELS
 
 QUALITY_COLUMNS = [
     "window_start", "window_end", "flight_id", "count",

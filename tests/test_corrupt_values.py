@@ -1,7 +1,5 @@
 """Corrupt field values become NULLs instead of failing a job (values made up for the test)."""
 
-from pyspark.sql import functions as F
-
 from skytrace.operators.sequence import sequence_gaps
 from skytrace.sources.payloads import to_bronze
 from tests.helpers import T0, sample, samples_df
