@@ -115,6 +115,7 @@ def start_flow(
     drain_each: bool = False,
     summary_table: str | None = "flight.qc_flight_summary",
     tail_files_per_trigger: int | None = None,
+    partition_by_date: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start every hop: source -> bronze -> silver -> gold quality and features -> summary.
 
@@ -124,7 +125,7 @@ def start_flow(
     hop's table with the schema that hop's transform declares, so no snapshot is needed
     before data arrives. With ``drain_each`` (for ``availableNow`` runs) each hop finishes
     before the next starts; ``tail_files_per_trigger`` bounds the micro-batches of the
-    downstream hops.
+    downstream hops; ``partition_by_date`` writes the gold window tables in UTC-date folders.
     """
     from skytrace.streaming.sinks import drain
 
@@ -143,11 +144,15 @@ def start_flow(
     )
     silver = stream_files(spark, f"{lake}/silver", silver_df.schema, max_files_per_trigger=per)
     queries["qc_windowed"] = run(start_quality(silver, f"{lake}/gold/qc_windowed", f"{checkpoints}/qc_windowed",
-                                               trigger, cfg, shuffle_partitions=shuffle_partitions))
+                                               trigger, cfg, shuffle_partitions=shuffle_partitions,
+                                               partition_by_date=partition_by_date))
     queries["features"] = run(start_features(silver, f"{lake}/gold/features", f"{checkpoints}/features",
-                                             trigger, cfg, shuffle_partitions=shuffle_partitions))
-    windows = stream_files(spark, f"{lake}/gold/qc_windowed", quality_windows(silver, cfg).schema,
-                           max_files_per_trigger=per)
+                                             trigger, cfg, shuffle_partitions=shuffle_partitions,
+                                             partition_by_date=partition_by_date))
+    gold_schema, _ = _by_date(quality_windows(silver, cfg), partition_by_date)
+    windows = stream_files(spark, f"{lake}/gold/qc_windowed", gold_schema.schema, max_files_per_trigger=per)
+    if partition_by_date:
+        windows = windows.drop("window_date")
     queries["qc_flight_summary"] = run(start_summary(windows, f"{lake}/gold/qc_flight_summary",
                                                      f"{checkpoints}/qc_flight_summary", summary_table, trigger, cfg,
                                                      shuffle_partitions=shuffle_partitions))

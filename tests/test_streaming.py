@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from skytrace.schema import gateway_sample_schema
@@ -82,7 +83,8 @@ def test_quality_stream_can_write_date_folders(spark):
     assert len(rows) == 1 and str(rows[0].window_date) == "2024-01-01"
 
 
-def test_whole_flow_from_landing_folder(spark):
+@pytest.mark.parametrize("by_date", [False, True])
+def test_whole_flow_from_landing_folder(spark, by_date):
     from skytrace.sources.readers import IngestSources, landing_stream
     from skytrace.streaming.jobs import start_flow
 
@@ -101,7 +103,7 @@ def test_whole_flow_from_landing_folder(spark):
 
     sources = IngestSources(eventhubs=unused, kafka=unused, landing=landing_stream(spark, land))
     qs = start_flow(spark, "autoloader", sources, f"{work}/lake", f"{work}/chk", AVAILABLE_NOW,
-                    shuffle_partitions=2, drain_each=True, summary_table=None)
+                    shuffle_partitions=2, drain_each=True, summary_table=None, partition_by_date=by_date)
     assert set(qs) == {"bronze", "silver", "qc_windowed", "features", "qc_flight_summary"}
     silver = spark.read.parquet(f"{work}/lake/silver")
     assert silver.count() == 14 and {r.source for r in silver.select("source").collect()} == {"autoloader"}
