@@ -14,10 +14,8 @@ from dataclasses import dataclass
 class PipelineConfig:
     """Parameters of the telemetry pipeline; every job takes one (defaults shown)."""
 
-    # sample windows and their lateness budget
-    sample_window: str = "100 milliseconds"
+    # sample windows and their lateness budget, in milliseconds
     sample_window_ms: int = 100
-    sample_lateness: str = "2 seconds"
     sample_lateness_ms: int = 2000
     # summary windows over the sample windows and their lateness budget
     summary_window: str = "10 minutes"
@@ -38,6 +36,16 @@ class PipelineConfig:
     time_ms: str = "timestamp"
     seq: str = "seq"
 
+    @property
+    def sample_window(self) -> str:
+        """The sample window as a Spark interval string."""
+        return f"{self.sample_window_ms} milliseconds"
+
+    @property
+    def sample_lateness(self) -> str:
+        """The sample lateness budget as a Spark interval string."""
+        return f"{self.sample_lateness_ms} milliseconds"
+
 
 DEFAULT = PipelineConfig()
 
