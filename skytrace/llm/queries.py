@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace.llm.chat import format_conversations, read_turns, text_parts, unescape
 from skytrace.llm.lines import dedup_lines
 from skytrace.llm.mixing import mix_sources
 from skytrace.llm.simhash import near_duplicates
@@ -25,3 +26,21 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: lines, lines dropped because another document has them, digest of the rest."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return dedup_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format plain-text conversations and digest what is read back from the formatted text."""
+    chats = format_conversations(turns, text_parts(F.coalesce("text", F.lit(""))))
+    back = chats.select(
+        "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+        unescape(F.array_join(F.filter("segments", lambda s: s["loss"])["text"], "")).alias("trained"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
