@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.chat import format_conversations, read_turns, text_parts, unescape
+from skytrace.llm.language import identify_languages, learn_languages
+from skytrace.llm.licenses import scan_licenses
 from skytrace.llm.lines import dedup_lines
 from skytrace.llm.mixing import mix_sources
 from skytrace.llm.simhash import near_duplicates
 from skytrace.llm.store import read
+from skytrace.llm.tokens import count_tokens
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +49,35 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: license names by place, the labels of all license passages, and a score."""
+    found = scan_licenses(read(spark, folder, "documents").select("doc_id", "text"))
+    names = F.filter("found", lambda m: m["phrase"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["start"]).alias("first_word"),
+        F.array_max(names["start"]).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max("found.share"), F.lit(0.0)).alias("score"),
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 2048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = count_tokens(read(spark, folder, "documents"), vocabulary, drops_white_space=True)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, learnt from the documents outside the held-out quarter."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    known = learn_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs.drop("lang"), known).select("doc_id", "held_out", "lang_pred", "score")
