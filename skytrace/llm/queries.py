@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from skytrace.llm.chat import format_conversations, read_turns, text_parts, unescape
 from skytrace.llm.language import identify_languages, learn_languages
+from skytrace.llm.leaks import find_leaks
 from skytrace.llm.licenses import scan_licenses
 from skytrace.llm.lines import dedup_lines
 from skytrace.llm.mixing import mix_sources
 from skytrace.llm.simhash import near_duplicates
 from skytrace.llm.store import read
+from skytrace.llm.substrings import remove_repeats
 from skytrace.llm.tokens import count_tokens
+from skytrace.llm.vectors import linked_vectors
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +84,22 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     known = learn_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs.drop("lang"), known).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: near-duplicates of the same label, their group, and whether it is the one kept."""
+    return linked_vectors(read(spark, folder, "embeddings"))
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: what is left after removing all 200-byte strings that occur more than once."""
+    cut = remove_repeats(read(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, each with the item and the edits between them."""
+    return find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
