@@ -197,10 +197,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ),
         "stretches",
     )
+    # Written first, so that the join can split a very common string over tasks.
     buckets = stretches.groupBy("bucket").agg(
         F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("alike")
     ).where("n > 1").select("bucket", "alike")
-    shared = keep(stretches.join(buckets, "bucket"), "shared")
+    shared = keep(stretches.join(keep(buckets, "buckets"), "bucket"), "shared")
     span = (F.col("start").alias("a"), (F.col("start") + F.col("more") + LENGTH).alias("b"))
     settled = shared.where("alike").select("id", "sum", *span)
 
@@ -212,9 +213,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = different.where("times > 1").select("bucket", "around")
     settled = settled.unionAll(mixed.join(repeated, ["bucket", "around"]).select("id", "sum", *span))
 
-    crowded = different.groupBy("bucket").count().select("bucket", (F.col("count") > MAX_SURROUNDINGS).alias("crowded"))
+    crowded = different.groupBy("bucket").count().where(F.col("count") > MAX_SURROUNDINGS)
+    crowded = keep(crowded.select("bucket", F.lit(True).alias("many")), "crowded")
     asked = (
-        different.join(crowded, "bucket")
+        different.join(crowded, "bucket", "left").withColumn("crowded", F.coalesce("many", F.lit(False)))
         .groupBy(F.col("id").alias("_id"), F.col("sum").alias("_sum"))
         .agg(F.collect_list(F.struct("bucket", "times", "start", "more", "crowded")).alias("asked"))
     )
