@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.llm.store import keep
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -40,11 +42,13 @@ def dedup_lines(
         # two independent 64-bit hashes stand for the line
         .select("_id", "_text", "_at", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit("second"), "_key").alias("_h2"))
     )
-    shared = (
+    # Written first, so that the join can split a very common line over tasks.
+    shared = keep(
         lines.groupBy("_h1", "_h2")
         .agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"), F.max(F.col("_id").isNull()).alias("_null"))
         .where((F.col("_first") < F.col("_last")) | (F.col("_null") & F.col("_first").isNotNull()))
-        .select("_h1", "_h2", F.when(~F.col("_null"), F.col("_first")).alias("_keeper"))
+        .select("_h1", "_h2", F.when(~F.col("_null"), F.col("_first")).alias("_keeper")),
+        "shared-lines",
     )
     dropped = (
         lines.join(shared, ["_h1", "_h2"])
