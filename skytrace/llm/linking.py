@@ -20,7 +20,8 @@ def meet_in_buckets(rows: DataFrame, max_rows: int) -> DataFrame:
     every pair of slices becomes a bucket of its own. Adds ``slice``, and ``crossed``: true where
     two slices meet, whose rows are then only compared across the slices.
     """
-    sizes = rows.groupBy("bucket").count().where("count > 1")
+    # Written first, so that the join can split a large bucket over tasks.
+    sizes = keep(rows.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
     slices = F.ceil(F.col("count") / max_rows)
     cut = rows.join(sizes, "bucket").withColumns({"_n": slices, "slice": F.pmod("salt", slices)})
     other = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
@@ -91,9 +92,9 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = keep(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         edges = keep(edges, "links")
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        least = keep(edges.groupBy("a").agg(F.min("b").alias("m")), "least")
         handed = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = keep(handed.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")

@@ -164,10 +164,12 @@ def near_duplicates(
     prints = keep(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     codes = keep(prints.select("bits").distinct(), "codes")
     groups = components(near_codes(codes, max_bits))
+    # Both sides of the last join are written first, so that it can split a large group over tasks.
     placed = prints.join(groups, prints["bits"] == groups["node"], "left").select(
         "doc_id", "bits", F.coalesce("component", "bits").alias("group")
     )
-    names = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    placed = keep(placed, "placed")
+    names = keep(placed.groupBy("group").agg(F.min("doc_id").alias("component_id")), "names")
     return placed.join(names, "group").select(
         F.col("doc_id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -129,8 +129,8 @@ def linked_vectors(
         "node", F.coalesce("root", "node").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    placed = rows.select("id", "node").join(known, "node", "left")
-    names = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
+    placed = keep(rows.select("id", "node").join(known, "node", "left"), "placed")
+    names = keep(placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least")), "names")
     component = F.coalesce("least", "id")
     return placed.join(names, "root", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
