@@ -54,10 +54,15 @@ def flag_int(cond: Column) -> Column:
     return cond.cast("int")
 
 
+# relative spread up to which values count as equal but for rounding
+ROUNDING = 1e-13
+
+
 def pearson(y: Column | str, x: Column | str) -> Column:
     """Pearson correlation of ``x`` and ``y`` over the pairs where both are non-NULL.
 
-    An aggregate. NULL when fewer than two pairs or when either side has zero variance
+    An aggregate. NULL when fewer than two pairs or when either side has zero variance, which
+    includes a spread that is only the rounding of equal values
     (``corr`` raises on a zero divisor under ANSI mode, so the ratio is guarded); NaN when
     a used value is NaN. Built from the regression moments, which Spark aggregates in two
     phases, so a huge group is combined map-side before the shuffle.
@@ -66,7 +71,9 @@ def pearson(y: Column | str, x: Column | str) -> Column:
     sxy = F.regr_sxy(y, x)
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    n = F.regr_count(y, x)
+    varies = (sxx > n * F.pow(F.regr_avgx(y, x) * F.lit(ROUNDING), 2)) & (syy > n * F.pow(F.regr_avgy(y, x) * F.lit(ROUNDING), 2))
+    return F.when(varies, F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
 def share_true(cond: Column) -> Column:

@@ -5,17 +5,13 @@ order. A plain ``lag`` over ``Window.partitionBy(flight)`` would put every row o
 into one task, and a single long-running flight (or a test rig streaming all day) can hold
 a large share of the table. Here the ordering is split into event-time chunks:
 
-1. per (flight, chunk) a hash aggregate (merged map-side) counts the rows and finds the
-   last (timestamp, seq), packed into one ordered key; ``lag`` over this table of one row
+1. per (flight, chunk) a hash aggregate (merged map-side) finds the last (timestamp, seq), packed into one ordered key; ``lag`` over this table of one row
    per flight-second carries each chunk's predecessor;
 2. ``lag`` inside each (flight, chunk) partition - bounded by sample rate x chunk length;
    the join to the carried sample uses the window's own partitioning, so the large side
-   is not shuffled again;
-3. a chunk holding more than ``hot_rows`` rows can only be that large through copies of
-   the same sample, so its rows are first collapsed into distinct rows with a copy count
-   (again merged map-side), ordered, and re-emitted in pieces of at most ``piece`` copies
-   spread over partitions. Hot chunks number at most rows / ``hot_rows``, which bounds the
-   table of them that is broadcast; when there is none, the plan has no copy path at all.
+   is not shuffled again.
+
+The plan is the same for every input size, and building it runs nothing.
 """
 
 from __future__ import annotations
@@ -24,12 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
-from skytrace.functions.columns import pair_key, pair_key_high, pair_key_low
+from skytrace.functions.columns import epoch_ms_to_timestamp, pair_key, pair_key_high, pair_key_low
 
 DEFAULT_CHUNK_MS = 1000
-# a (flight, 1 s) chunk above this many rows is made of copies; it is split as described
-HOT_CHUNK_ROWS = 2_000_000
-COPY_PIECE = 1_000_000
 
 
 def key_fields_present(cfg: PipelineConfig = DEFAULT):
@@ -41,8 +34,6 @@ def previous_sample(
     df: DataFrame,
     cfg: PipelineConfig = DEFAULT,
     chunk_ms: int = DEFAULT_CHUNK_MS,
-    hot_rows: int = HOT_CHUNK_ROWS,
-    piece: int = COPY_PIECE,
 ) -> DataFrame:
     """Add ``_prev_ts`` and ``_prev_seq``: event time and sequence number of the flight's
     previous sample in (timestamp, seq) order; columns and row multiplicity are unchanged.
@@ -69,65 +60,24 @@ def previous_sample(
 
     # the time part of the key is the offset within the chunk, so the key stays small for
     # any timestamp
-    summary = valid.groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(pair_key(rem, s)).alias("_last")
-    )
+    summary = valid.groupBy(key, "_chunk").agg(F.max(pair_key(rem, s)).alias("_last"))
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
     carried = summary.select(
-        key,
-        "_chunk",
-        "_n",
-        F.lag("_last").over(by_chunk).alias("_carry"),
-        F.lag("_chunk").over(by_chunk).alias("_carry_chunk"),
+        key, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"), F.lag("_chunk").over(by_chunk).alias("_carry_chunk")
     )
-    carried = carried.drop("_n")
-    hot_keys = summary.filter(F.col("_n") > hot_rows).select(key, "_chunk")
-    # whether the copy path is needed at all: no chunk can be hot when the whole input is
-    # smaller than the threshold (a row count of a table scan reads file metadata only);
-    # otherwise one small action on the chunk table decides
-    has_hot = df.count() > hot_rows and not hot_keys.isEmpty()
-
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(t, s, *tiebreak)
-    normal_rows = valid.join(F.broadcast(hot_keys), [key, "_chunk"], "left_anti") if has_hot else valid
-    normal = (
-        normal_rows.withColumn("_in_ts", F.lag(t).over(in_chunk))
+    ordered = (
+        valid.withColumn("_in_ts", F.lag(t).over(in_chunk))
         .withColumn("_in_seq", F.lag(s).over(in_chunk))
         .join(carried, [key, "_chunk"], "left")
     )
-    parts = [normal]
-    if has_hot:
-        hot_carried = F.broadcast(carried.join(F.broadcast(hot_keys), [key, "_chunk"], "left_semi"))
-        copies = (
-            valid.join(F.broadcast(hot_keys), [key, "_chunk"], "left_semi")
-            .groupBy(*cols, "_chunk")
-            .agg(F.count(F.lit(1)).alias("_copies"))
-            .withColumn("_in_ts", F.lag(t).over(in_chunk))
-            .withColumn("_in_seq", F.lag(s).over(in_chunk))
-            .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.expr(f"(_copies - 1) div {piece}"))))
-            .repartition(key, "_chunk", "_piece")
-            .withColumn(
-                "_copy",
-                F.explode(F.sequence(F.lit(0), F.least(F.lit(piece), F.col("_copies") - F.col("_piece") * piece) - 1)),
-            )
-        )
-        first_copy = (F.col("_piece") == 0) & (F.col("_copy") == 0)
-        # the first copy keeps the predecessor found above; each further copy follows its twin
-        parts.append(
-            copies.withColumn("_in_ts", F.when(first_copy, F.col("_in_ts")).otherwise(F.col(t)))
-            .withColumn("_in_seq", F.when(first_copy, F.col("_in_seq")).otherwise(F.col(s)))
-            .join(hot_carried, [key, "_chunk"], "left")
-        )
-
     first_in_chunk = F.col("_in_seq").isNull()
-    prev_cols = [
-        F.when(first_in_chunk, F.try_add(F.try_multiply(F.col("_carry_chunk"), F.lit(chunk_ms)), pair_key_high("_carry")))
-        .otherwise(F.col("_in_ts"))
-        .alias("_prev_ts"),
+    carried_ts = F.try_add(F.try_multiply(F.col("_carry_chunk"), F.lit(chunk_ms)), pair_key_high("_carry"))
+    out = ordered.select(
+        *cols,
+        F.when(first_in_chunk, carried_ts).otherwise(F.col("_in_ts")).alias("_prev_ts"),
         F.when(first_in_chunk, pair_key_low("_carry")).otherwise(F.col("_in_seq")).alias("_prev_seq"),
-    ]
-    out = parts[0].select(*cols, *prev_cols)
-    for part in parts[1:]:
-        out = out.unionByName(part.select(*cols, *prev_cols))
+    )
     return out.unionByName(invalid.select(*cols, "_prev_ts", "_prev_seq"))
 
 
@@ -135,8 +85,6 @@ def sequence_gaps(
     df: DataFrame,
     cfg: PipelineConfig = DEFAULT,
     chunk_ms: int = DEFAULT_CHUNK_MS,
-    hot_rows: int = HOT_CHUNK_ROWS,
-    piece: int = COPY_PIECE,
 ) -> DataFrame:
     """Add ``seq_gap`` (bigint) to every row; columns and row multiplicity are unchanged.
 
@@ -145,7 +93,7 @@ def sequence_gaps(
     """
     cols = df.columns
     gap = F.try_subtract(F.col(cfg.seq), F.col("_prev_seq"))
-    return previous_sample(df, cfg, chunk_ms, hot_rows, piece).select(*cols, gap.alias("seq_gap"))
+    return previous_sample(df, cfg, chunk_ms).select(*cols, gap.alias("seq_gap"))
 
 
 def dropouts(samples: DataFrame, cfg: PipelineConfig = DEFAULT, min_gap_ms: int = 1000,
@@ -162,8 +110,8 @@ def dropouts(samples: DataFrame, cfg: PipelineConfig = DEFAULT, min_gap_ms: int
     gap = F.try_subtract(F.col(t), F.col("_prev_ts"))
     return prev.filter(gap > min_gap_ms).select(
         cfg.key,
-        F.timestamp_millis("_prev_ts").alias("gap_start"),
-        F.timestamp_millis(t).alias("gap_end"),
+        epoch_ms_to_timestamp("_prev_ts").alias("gap_start"),
+        epoch_ms_to_timestamp(t).alias("gap_end"),
         gap.alias("gap_ms"),
         F.try_subtract(F.col(s), F.col("_prev_seq")).alias("seq_jump"),
     )

@@ -1,7 +1,7 @@
 """Quality jobs and reports over the 100 ms gold quality windows.
 
 Every report here recomputes the windows from the sample table it is given, so its work
-scales with that table; the gold tables themselves are written by ``write_quality_gold``.
+scales with that table; ``skytrace.plans.publish`` writes the gold tables.
 """
 
 from __future__ import annotations

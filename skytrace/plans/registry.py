@@ -6,17 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.plans import features, ingest, quality, streams, tables
+from skytrace.plans import features, ingest, publish, quality, streams, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     # gold quality windows and reports
-    "qc_windowed_gold": quality.qc_windowed_gold,
+    "qc_windowed_gold": publish.quality_gold,
     "qc_rule_checks": quality.qc_rule_checks,
-    "qc_summary_10m": quality.qc_summary_10m,
-    "flight_summary_view": quality.flight_summary_view,
-    "qc_trends_view": quality.qc_trends_view,
+    "qc_summary_10m": publish.ten_minute_summary,
+    "flight_summary_view": publish.flight_summary,
+    "qc_trends_view": publish.quality_trends,
     "qc_score_histogram": quality.qc_score_histogram,
     "qc_outcome_rates": quality.qc_outcome_rates,
     "qc_flag_combinations": quality.qc_flag_combinations,
@@ -24,9 +24,9 @@ JOBS: dict[str, Job] = {
     "window_coverage_by_flight": quality.window_coverage_by_flight,
     "imu_noise_by_flight": quality.imu_noise_by_flight,
     # gold feature windows and EMI reports
-    "features_gold": features.features_gold,
+    "features_gold": publish.feature_gold,
     "emi_perf_corr": features.emi_perf_corr,
-    "emi_vs_jitter_view": features.emi_vs_jitter_view,
+    "emi_vs_jitter_view": publish.emi_scatter,
     "emi_corr_long": features.emi_corr_long,
     "emi_anomaly_contingency": features.emi_anomaly_contingency,
     "hourly_feature_trends": features.hourly_feature_trends,
@@ -34,8 +34,8 @@ JOBS: dict[str, Job] = {
     "fleet_emi_corr": features.fleet_emi_corr,
     "flight_quality_scorecard": features.flight_quality_scorecard,
     # silver and ingest health
-    "bronze_to_silver": ingest.bronze_to_silver,
-    "silver_validation": ingest.silver_validation,
+    "bronze_to_silver": publish.silver,
+    "silver_validation": publish.validated_silver,
     "sequence_loss_summary": ingest.sequence_loss_summary,
     "arrival_delay_by_flight": ingest.arrival_delay_by_flight,
     "sensor_null_rates": ingest.sensor_null_rates,

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,6 +140,17 @@ def compact_and_cluster(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog
 
 
+def register_table(spark: SparkSession, name: str, path: str, database: str = DATABASE) -> None:
+    """Register the folder as an external table, or point the table of that name at it."""
+    table = f"{database}.{name}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    if _is_partitioned(spark, table):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def register_catalog(spark: SparkSession, lake: dict[str, str], database: str = DATABASE) -> None:
     """Idempotently create the database, register the gold tables by location and publish
     the dashboard views (persistent) and the rule views (session).
@@ -150,13 +162,8 @@ def register_catalog(spark: SparkSession, lake: dict[str, str], database: str =
     for name in ("qc_windowed", "features", "qc_flight_summary"):
         if name not in lake:
             continue
-        table = f"{database}.{name}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{lake[name]}'")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{lake[name]}'")
-        if _is_partitioned(spark, table):
-            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        spark.sql(f"REFRESH TABLE {table}")
-    for view_sql in dashboard_views(database):
+        register_table(spark, name, lake[name], database)
+    for view_sql in dashboard_views(database).values():
         spark.sql(view_sql)
     if "silver" in lake:
         from skytrace.operators.windows import rule_windows
@@ -170,22 +177,22 @@ def _is_partitioned(spark: SparkSession, table: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(table))
 
 
-def dashboard_views(database: str = DATABASE) -> list[str]:
-    """The three dashboard views over the registered gold tables."""
-    return [
-        f"""CREATE OR REPLACE VIEW {database}.flight_summary AS
+def dashboard_views(database: str = DATABASE) -> dict[str, str]:
+    """SQL of the three dashboard views over the registered gold tables, by view name."""
+    return {
+        "flight_summary": f"""CREATE OR REPLACE VIEW {database}.flight_summary AS
             SELECT flight_id, count(*) AS windows, avg(qc_score) AS qc_avg, max(emi_max) AS emi_peak
             FROM {database}.qc_windowed GROUP BY flight_id""",
-        f"""CREATE OR REPLACE VIEW {database}.emi_vs_jitter AS
+        "emi_vs_jitter": f"""CREATE OR REPLACE VIEW {database}.emi_vs_jitter AS
             SELECT window_start, flight_id, emi_avg, roll_jitter, pitch_jitter, yaw_jitter
             FROM {database}.features""",
-        f"""CREATE OR REPLACE VIEW {database}.qc_trends AS
+        "qc_trends": f"""CREATE OR REPLACE VIEW {database}.qc_trends AS
             SELECT flight_id,
                    timestamp_millis(unix_millis(window_start) - pmod(unix_millis(window_start), 3600000)) AS hour_bucket,
                    avg(qc_score) AS qc_avg_hour
             FROM {database}.qc_windowed
             GROUP BY flight_id, timestamp_millis(unix_millis(window_start) - pmod(unix_millis(window_start), 3600000))""",
-    ]
+    }
 
 
 def write_gold(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -269,6 +276,16 @@ def _window_in_range(col: str, start_ms: int | None, end_ms: int | None):
     return cond
 
 
+def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where there is none yet; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def backfill(
     spark: SparkSession,
     silver: DataFrame,
@@ -303,15 +320,14 @@ def backfill(
             write_gold(recomputed, path, "overwrite")
             continue
         new = recomputed.withColumn("window_date", utc_date("window_start"))
-        dates = new.select("window_date").distinct()
-        try:
-            old = spark.read.parquet(path)
-        except Exception:
-            old = None
+        old = _table_or_none(spark, path)
+        replaced: list = []  # dates with old windows in the range
         if old is not None:
-            kept = old.join(F.broadcast(dates), "window_date", "left_semi").filter(
-                ~_window_in_range("window_start", start_ms, end_ms)
-            )
+            in_range = _window_in_range("window_start", start_ms, end_ms)
+            stale = old.filter(in_range).select("window_date").distinct()
+            replaced = [r["window_date"] for r in stale.collect()]  # at most one row per day
+            dates = new.select("window_date").unionByName(stale).distinct()
+            kept = old.join(F.broadcast(dates), "window_date", "left_semi").filter(~in_range)
             new = new.unionByName(kept.select(*new.columns))
         _ensure_checkpoint_dir(spark)
         new = new.checkpoint()
@@ -321,6 +337,10 @@ def backfill(
             .partitionBy("window_date")
             .parquet(path)
         )
+        # a date without any window left gets no rows above, so its old files are replaced here
+        filled = {r["window_date"] for r in new.select("window_date").distinct().collect()}
+        for date in sorted(set(replaced) - filled):
+            new.drop("window_date").limit(0).write.mode("overwrite").parquet(f"{path}/window_date={date}")
     return spark.read.parquet(gold["qc_windowed"]).filter(
         _window_in_range("window_start", start_ms, end_ms)
     ).drop("window_date")

@@ -23,8 +23,9 @@ from skytrace.schema import SAMPLE_FIELDS
 from skytrace.functions.columns import epoch_ms_to_timestamp
 from skytrace.sources.payloads import decode_text, parse_sample, to_bronze
 
-# one CSV cell: a double-quoted field (quotes doubled inside) or a run of non-commas
-_CSV_CELL = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# a comma and one CSV cell: a double-quoted field (quotes doubled inside) or a run of non-commas;
+# the possessive repeats keep the matcher from recursing into long cells
+_CSV_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _unquote(cell: Column) -> Column:
@@ -38,7 +39,7 @@ def _csv_cells(line: Column) -> Column:
     Lines without a quote character are split on commas directly; quoted lines are cut
     into cells by one regular-expression scan, so a quoted cell may hold commas.
     """
-    quoted = F.transform(F.regexp_extract_all(line, F.lit(_CSV_CELL), 1), _unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1), _unquote)
     return F.when(F.instr(line, '"') == 0, F.split(line, ",")).otherwise(quoted)
 
 
@@ -74,7 +75,8 @@ def _typed_fields(cells: Column, positions: Column) -> list[Column]:
         if field in ("timestamp", "seq"):
             cell = cell.try_cast("bigint")
         elif field != "flight_id":
-            cell = cell.try_cast("double")
+            # a cast also takes Java's number suffixes, hexadecimal floats and infinities
+            cell = F.when(~cell.rlike("[dDfFpPxX]"), cell).try_cast("double")
         out.append(cell.alias(field))
     return out
 
@@ -83,7 +85,7 @@ def csv_rows(files: DataFrame) -> DataFrame:
     """One row per non-blank CSV data line: ``path``, ``_line_no``, ``raw`` (JSON text of
     the typed fields) and the typed sample fields themselves."""
     f = nonblank_lines(files.filter(file_format() == "csv"))
-    f = f.withColumn("_positions", header_positions(_csv_cells(F.element_at("_lines", 1))))
+    f = f.withColumn("_positions", header_positions(_csv_cells(F.get("_lines", F.lit(0)))))
     rows = f.select(
         "path",
         "_positions",
@@ -131,7 +133,7 @@ def file_audit(files: DataFrame) -> DataFrame:
     """
     f = nonblank_lines(files).withColumn("format", file_format())
     is_csv = F.col("format") == "csv"
-    header = F.when(is_csv, _csv_cells(F.element_at("_lines", 1)))
+    header = F.when(is_csv, _csv_cells(F.get("_lines", F.lit(0))))
     data = F.when(is_csv, F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).otherwise(F.col("_lines"))
     f = f.withColumn("_header", header).withColumn("_data", data)
 

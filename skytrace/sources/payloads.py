@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytrace.functions.columns import epoch_ms_to_timestamp
 from skytrace.schema import SAMPLE_FIELDS, sample_schema
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def decode_text(payload: Column | str) -> Column:
@@ -25,9 +26,29 @@ def decode_text(payload: Column | str) -> Column:
 
 
 def parse_sample(raw: Column | str) -> Column:
-    """Struct of the 20 sample fields parsed from one JSON object of text ``raw``."""
+    """Struct of the 20 sample fields parsed from one JSON object of text ``raw``.
+
+    The object is read as the only element of an array, so text after it, or a second object,
+    makes the message malformed. Text fields are read as variants, which tell a string from a number.
+    """
     c = F.col(raw) if isinstance(raw, str) else raw
-    return F.from_json(c, sample_schema(), JSON_OPTIONS)
+    read = T.StructType([
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+        for f in sample_schema().fields
+    ])
+
+    def exact(field: T.StructField, value: Column) -> Column:
+        if isinstance(field.dataType, T.StringType):
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        elif isinstance(field.dataType, T.DoubleType):
+            value = F.when(F.isnan(value) | (F.abs(value) < float("inf")), value)
+        return value.alias(field.name)
+
+    def only(found: Column) -> Column:
+        return F.when(F.size(found) == 1, F.struct(*[exact(f, found[0][f.name]) for f in sample_schema().fields]))
+
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(read), JSON_OPTIONS)
+    return F.transform(F.array(found), only)[0]
 
 
 def to_bronze(raw_rows: DataFrame, ingest_ts: Column | None = None) -> DataFrame:

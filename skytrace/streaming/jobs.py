@@ -96,11 +96,14 @@ def start_summary(
                          shuffle_partitions=shuffle_partitions)
 
 
-def tail(spark: SparkSession, path: str, like: DataFrame | None = None, max_files_per_trigger: int | None = None,
-         fmt: str = "parquet") -> DataFrame:
-    """Stream a layer table written by a previous hop (schema taken from its snapshot)."""
+def tail(spark: SparkSession, path: str, like: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stream a layer table written by a previous hop (schema taken from its snapshot, or from ``like``).
+
+    There is no cap on files per micro-batch: it could split what the previous hop wrote at once, and
+    the first part would move the watermark past the rest.
+    """
     schema = (like if like is not None else spark.read.format(fmt).load(path)).schema
-    return stream_files(spark, path, schema, fmt, max_files_per_trigger)
+    return stream_files(spark, path, schema, fmt)
 
 
 def start_flow(
@@ -114,7 +117,6 @@ def start_flow(
     shuffle_partitions: int | None = None,
     drain_each: bool = False,
     summary_table: str | None = "flight.qc_flight_summary",
-    tail_files_per_trigger: int | None = None,
     partition_by_date: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start every hop: source -> bronze -> silver -> gold quality and features -> summary.
@@ -124,8 +126,7 @@ def start_flow(
     under ``checkpoints``, so every hop restarts on its own. A hop tails the previous
     hop's table with the schema that hop's transform declares, so no snapshot is needed
     before data arrives. With ``drain_each`` (for ``availableNow`` runs) each hop finishes
-    before the next starts; ``tail_files_per_trigger`` bounds the micro-batches of the
-    downstream hops; ``partition_by_date`` writes the gold window tables in UTC-date folders.
+    before the next starts; ``partition_by_date`` writes the gold window tables in UTC-date folders.
     """
     from skytrace.streaming.sinks import drain
 
@@ -135,14 +136,13 @@ def start_flow(
     queries: dict[str, StreamingQuery] = {}
     bronze_df = bronze_stream(source, sources).select(*BRONZE_COLUMNS)
     queries["bronze"] = run(append_stream(bronze_df, f"{lake}/bronze", f"{checkpoints}/bronze", trigger=trigger))
-    per = tail_files_per_trigger
-    bronze = stream_files(spark, f"{lake}/bronze", bronze_df.schema, max_files_per_trigger=per)
+    bronze = stream_files(spark, f"{lake}/bronze", bronze_df.schema)
     silver_df = stream_to_silver(bronze, source, cfg)
     queries["silver"] = run(
         append_stream(silver_df, f"{lake}/silver", f"{checkpoints}/silver", trigger=trigger,
                       shuffle_partitions=shuffle_partitions)
     )
-    silver = stream_files(spark, f"{lake}/silver", silver_df.schema, max_files_per_trigger=per)
+    silver = stream_files(spark, f"{lake}/silver", silver_df.schema)
     queries["qc_windowed"] = run(start_quality(silver, f"{lake}/gold/qc_windowed", f"{checkpoints}/qc_windowed",
                                                trigger, cfg, shuffle_partitions=shuffle_partitions,
                                                partition_by_date=partition_by_date))
@@ -150,7 +150,7 @@ def start_flow(
                                              trigger, cfg, shuffle_partitions=shuffle_partitions,
                                              partition_by_date=partition_by_date))
     gold_schema, _ = _by_date(quality_windows(silver, cfg), partition_by_date)
-    windows = stream_files(spark, f"{lake}/gold/qc_windowed", gold_schema.schema, max_files_per_trigger=per)
+    windows = stream_files(spark, f"{lake}/gold/qc_windowed", gold_schema.schema)
     if partition_by_date:
         windows = windows.drop("window_date")
     queries["qc_flight_summary"] = run(start_summary(windows, f"{lake}/gold/qc_flight_summary",

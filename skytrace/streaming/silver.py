@@ -80,9 +80,11 @@ def stream_sequence_gaps(
     """Add ``seq_gap`` to a bronze stream, one output row per input row."""
     cols = bronze.columns
     doubles = [f.name for f in bronze.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    # pandas can't hold every timestamp that a message may carry, so they pass as microseconds
+    times = [f.name for f in bronze.schema.fields if isinstance(f.dataType, T.TimestampType)]
     extra = [c for c in ("arrived_at",) if c in cols]
     valid = bronze.filter(key_fields_present(cfg)).select(
-        *cols, *[F.isnan(c).alias(f"_nan_{c}") for c in doubles]
+        *[F.unix_micros(c).alias(c) if c in times else c for c in cols], *[F.isnan(c).alias(f"_nan_{c}") for c in doubles]
     )
     invalid = bronze.filter(~key_fields_present(cfg)).withColumn("seq_gap", F.lit(None).cast("bigint"))
     out_schema = T.StructType(valid.schema.fields + [T.StructField("seq_gap", T.LongType(), True)])
@@ -94,7 +96,8 @@ def stream_sequence_gaps(
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     restored = [
-        F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c)
+        F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c) if c in doubles
+        else F.timestamp_micros(c).alias(c) if c in times else F.col(c)
         for c in cols
     ]
     return gapped.select(*restored, "seq_gap").unionByName(invalid.select(*cols, "seq_gap"))

@@ -97,20 +97,18 @@ def test_late_windows_equal_brute_force(spark, bucket_us):
     assert got
 
 
-@pytest.mark.parametrize("hot_rows,piece", [(3, 2), (0, 1), (10, 4)])
-def test_hot_chunks_of_copies_give_the_same_gaps(spark, hot_rows, piece):
-    rows = make_rows(hot_rows + 11, n=120)
-    # a burst of identical copies in one flight-second
-    rows += [rows[5]] * 9 + [rows[7]] * 5
-    df = samples_df(spark, rows)
-    got = sequence_gaps(df, chunk_ms=1000, hot_rows=hot_rows, piece=piece).select("seq_gap").collect()
+@pytest.mark.parametrize("seed", [14, 21])
+def test_many_copies_give_the_same_gaps(spark, seed):
+    rows = make_rows(seed, n=120)
+    # bursts of identical copies in one flight-second
+    rows += [rows[5]] * 300 + [rows[7]] * 50
+    got = sequence_gaps(samples_df(spark, rows), chunk_ms=1000).select("seq_gap").collect()
     assert sorted(map(str, (g.seq_gap for g in got))) == sorted(map(str, brute_gaps(rows)))
-    assert len(got) == len(rows)
 
 
-def test_hot_chunk_rows_keep_their_values(spark):
-    rows = [sample(T0 + i, i) for i in range(5)] + [sample(T0 + 2, 2)] * 6
+def test_copies_keep_their_values(spark):
+    rows = [sample(T0 + i, i, ax=-0.0) for i in range(5)] + [sample(T0 + 2, 2, ax=-0.0)] * 60
     df = samples_df(spark, rows)
-    out = sequence_gaps(df, hot_rows=3, piece=2).drop("seq_gap")
-    key = lambda r: repr(tuple(r))
+    out = sequence_gaps(df).drop("seq_gap")
+    key = lambda r: repr(tuple(r))  # tells -0.0 from 0.0
     assert sorted(map(key, out.collect())) == sorted(map(key, df.collect()))
