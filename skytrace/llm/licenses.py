@@ -122,7 +122,7 @@ def scan_licenses(
 
         return F.transform(F.filter(starts, holds), lambda s: F.struct(
             F.lit(template.label).alias("label"), F.lit(template.phrase).alias("phrase"),
-            s.cast("long").alias("start"), share(s).alias("share"),
+            F.greatest(s, F.lit(0)).cast("long").alias("start"), share(s).alias("share"),
         ))
 
     found = F.concat(*(matches(*x) for x in lookups))
