@@ -14,7 +14,7 @@ from skytrace.operators.sequence import dropouts, loss_summary, sequence_gaps, s
 from skytrace.plans.layout import BROKER, LANDING, SAMPLES, load
 from skytrace.schema import SENSOR_CHANNELS
 from skytrace.sources.landing import file_audit
-from skytrace.sources.payloads import parse_failures
+from skytrace.sources.payloads import gateway_load, parse_failures
 
 
 def refine_to_silver(bronze: DataFrame, source: str = "autoloader", cfg: PipelineConfig = DEFAULT) -> DataFrame:
@@ -79,6 +79,11 @@ def payload_parse_failures(spark: SparkSession, base: str) -> DataFrame:
     return parse_failures(load(spark, base, BROKER))
 
 
+def gateway_throughput(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic and lateness of each ground gateway, minute by minute."""
+    return gateway_load(load(spark, base, BROKER))
+
+
 def landing_file_audit(spark: SparkSession, base: str) -> DataFrame:
     return file_audit(load(spark, base, LANDING))
 

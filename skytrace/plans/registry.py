@@ -33,6 +33,7 @@ JOBS: dict[str, Job] = {
     "servo_jitter_summary": features.servo_jitter_summary,
     "fleet_emi_corr": features.fleet_emi_corr,
     "flight_quality_scorecard": features.flight_quality_scorecard,
+    "compass_interference": features.compass_interference,
     # silver and ingest health
     "bronze_to_silver": publish.silver,
     "silver_validation": publish.validated_silver,
@@ -42,6 +43,7 @@ JOBS: dict[str, Job] = {
     "late_sample_windows": ingest.late_sample_windows,
     "link_dropouts": ingest.link_dropouts,
     "payload_parse_failures": ingest.payload_parse_failures,
+    "gateway_throughput": ingest.gateway_throughput,
     "landing_file_audit": ingest.landing_file_audit,
     # bronze ingest (drains what the source holds now)
     "kafka_to_bronze": streams.kafka_to_bronze,

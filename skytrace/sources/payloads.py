@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrace.functions.columns import epoch_ms_to_timestamp
+from skytrace.config import DEFAULT, PipelineConfig
+from skytrace.functions.columns import epoch_ms_to_timestamp, floor_to_ms
 from skytrace.schema import SAMPLE_FIELDS, sample_schema
 
 JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
@@ -110,3 +111,24 @@ def parse_failures(messages: DataFrame) -> DataFrame:
             F.count_if(c == "missing_key").alias("missing_key_fields"),
         )
     )
+
+
+def gateway_load(messages: DataFrame, cfg: PipelineConfig = DEFAULT) -> DataFrame:
+    """Per ground gateway (one topic each) and minute of arrival: messages, payload bytes, messages
+    with a readable event time, and the share of those that came beyond the lateness budget."""
+    event_ms = parse_sample(decode_text("value")).getField("timestamp")
+    # exact for any event time, which a long of microseconds is not
+    delay_us = F.unix_micros("timestamp") - event_ms.cast("decimal(20,0)") * 1000
+    arrived = messages.select(
+        F.col("topic").alias("gateway"),
+        floor_to_ms("timestamp", 60_000).alias("minute"),
+        F.coalesce(F.length("value"), F.lit(0)).alias("_bytes"),
+        delay_us.alias("_delay_us"),
+    )
+    late = F.col("_delay_us") > cfg.sample_lateness_ms * 1000
+    return arrived.groupBy("gateway", "minute").agg(
+        F.count("*").alias("messages"),
+        F.sum("_bytes").cast("bigint").alias("bytes"),
+        F.count("_delay_us").alias("timed_messages"),
+        F.avg(late.cast("double")).alias("late_share"),
+    )

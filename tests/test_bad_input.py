@@ -11,7 +11,7 @@ from skytrace.operators.windows import quality_windows
 from skytrace.plans import publish, tables
 from skytrace.schema import SAMPLE_FIELDS
 from skytrace.sources.landing import csv_rows, file_audit
-from skytrace.sources.payloads import parse_sample
+from skytrace.sources.payloads import gateway_load, parse_sample
 from skytrace.streaming.jobs import AVAILABLE_NOW, start_silver
 from skytrace.streaming.sinks import drain
 from tests.helpers import sample, samples_df
@@ -99,3 +99,16 @@ def test_jobs_leave_their_tables_and_views(spark, sf0001):
     assert publish.emi_scatter(spark, sf0001).count() == spark.table("flight.emi_vs_jitter").count() > 0
     assert publish.ten_minute_summary(spark, sf0001).count() == spark.table("flight.qc_flight_summary").count() > 0
     assert "reason" in publish.validated_silver(spark, sf0001).columns
+
+
+def test_gateway_minutes(spark):
+    at = lambda ms: f"timestamp_millis({T0 + ms})"
+    rows = [  # made-up messages: on time, late by one microsecond beyond the budget, unreadable, empty
+        (at(500), f'{{"timestamp": {T0}}}'), (f"timestamp_micros({(T0 + 2000) * 1000 + 1})", f'{{"timestamp": {T0}}}'),
+        (at(2000), f'{{"timestamp": {T0}}}'), (at(3000), "{"), (at(60_000), None),
+    ]
+    values = ", ".join(f"('gw', {t}, {'NULL' if v is None else repr(v)})" for t, v in rows)
+    df = spark.sql(f"SELECT topic, timestamp, CAST(value AS BINARY) AS value FROM VALUES {values} AS t(topic, timestamp, value)")
+    got = [tuple(r)[2:] for r in gateway_load(df).orderBy("minute").collect()]
+    size = len(rows[0][1])
+    assert got == [(4, 3 * size + 1, 3, pytest.approx(1 / 3)), (1, 0, 0, None)]

@@ -26,6 +26,7 @@ CASES = [
     (features.servo_jitter_summary, features.SERVO_JITTER_SQL),
     (features.fleet_emi_corr, features.FLEET_CORRELATION_SQL),
     (features.flight_quality_scorecard, features.FLIGHT_SCORECARD_SQL),
+    (features.compass_interference, features.COMPASS_SQL),
     (ingest.bronze_to_silver, ingest.SILVER_SQL),
     (ingest.silver_validation, ingest.REJECTED_SAMPLES_SQL),
     (ingest.sequence_loss_summary, ingest.SEQUENCE_LOSS_SQL),
