@@ -71,8 +71,11 @@ def pearson(y: Column | str, x: Column | str) -> Column:
     sxy = F.regr_sxy(y, x)
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
-    n = F.regr_count(y, x)
-    varies = (sxx > n * F.pow(F.regr_avgx(y, x) * F.lit(ROUNDING), 2)) & (syy > n * F.pow(F.regr_avgy(y, x) * F.lit(ROUNDING), 2))
+
+    def spread(square: Column, mean: Column) -> Column:
+        return F.isnan(square) | (square > F.regr_count(y, x) * F.pow(mean * F.lit(ROUNDING), 2))
+
+    varies = spread(sxx, F.regr_avgx(y, x)) & spread(syy, F.regr_avgy(y, x))
     return F.when(varies, F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 

@@ -277,11 +277,11 @@ def _window_in_range(col: str, start_ms: int | None, end_ms: int | None):
 
 
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None where there is none yet; any other error is raised."""
+    """The table at ``path``, or None where no folder or no data file is yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
