@@ -84,7 +84,9 @@ def payload_classes(messages: DataFrame, payload: str = "value") -> DataFrame:
     Missing key: some field parsed, but event time, sequence or flight key is NULL.
     """
     raw = decode_text(payload)
-    js = parse_sample(raw)
+    # a column of its own, so that each message is parsed once
+    parsed = messages.withColumn("_sample", parse_sample(raw))
+    js = F.col("_sample")
     any_field = F.lit(False)
     for f in SAMPLE_FIELDS:
         any_field = any_field | js.getField(f).isNotNull()
@@ -95,7 +97,7 @@ def payload_classes(messages: DataFrame, payload: str = "value") -> DataFrame:
         .when(key_missing, F.lit("missing_key"))
         .otherwise(F.lit("ok"))
     )
-    return messages.withColumn("payload_class", cls)
+    return parsed.withColumn("payload_class", cls).drop("_sample")
 
 
 def parse_failures(messages: DataFrame) -> DataFrame:
