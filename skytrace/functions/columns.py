@@ -43,6 +43,12 @@ def floor_to_ms(ts: Column | str, size_ms: int) -> Column:
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(size_ms)))
 
 
+def floor_divide(column: str, size: int) -> Column:
+    """Integer quotient of a long column, rounded down (a double quotient rounds near the ends of the range)."""
+    below = (F.col(column) < 0) & (F.pmod(F.col(column), F.lit(size)) != 0)
+    return F.expr(f"`{column}` div {size}") - F.when(below, 1).otherwise(0)
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone (used as the
     partition value of date-partitioned tables, which must not move with the zone)."""

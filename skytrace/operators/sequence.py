@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
-from skytrace.functions.columns import epoch_ms_to_timestamp, pair_key, pair_key_high, pair_key_low
+from skytrace.functions.columns import epoch_ms_to_timestamp, floor_divide, pair_key, pair_key_high, pair_key_low
 
 DEFAULT_CHUNK_MS = 1000
 
@@ -48,10 +48,8 @@ def previous_sample(
     rest = [c for c in cols if c not in (key, t, s)]
     first = {"arrived_at": 0, "source_file": 1}
     tiebreak = sorted(rest, key=lambda c: first.get(c, 2))
-    # exact integer floor division (a double quotient rounds near the ends of the range)
     rem = F.pmod(F.col(t), F.lit(chunk_ms))
-    chunk = F.expr(f"`{t}` div {chunk_ms}") - F.when((F.col(t) < 0) & (rem != 0), 1).otherwise(0)
-    valid = df.filter(key_fields_present(cfg)).withColumn("_chunk", chunk)
+    valid = df.filter(key_fields_present(cfg)).withColumn("_chunk", floor_divide(t, chunk_ms))
     invalid = (
         df.filter(~key_fields_present(cfg))
         .withColumn("_prev_ts", F.lit(None).cast("bigint"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.plans import features, ingest, publish, quality, streams, tables
+from skytrace.plans import episodes, features, forecast, ingest, publish, quality, rebuild, streams, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -34,9 +34,14 @@ JOBS: dict[str, Job] = {
     "fleet_emi_corr": features.fleet_emi_corr,
     "flight_quality_scorecard": features.flight_quality_scorecard,
     "compass_interference": features.compass_interference,
+    # stretches of a flight
+    "emi_episodes": episodes.emi_episodes,
+    "emi_instability_forecast": forecast.emi_instability_forecast,
+    "rig_run_summary": episodes.rig_run_summary,
     # silver and ingest health
     "bronze_to_silver": publish.silver,
     "silver_validation": publish.validated_silver,
+    "rebuild_silver_from_raw": rebuild.rebuild_silver_from_raw,
     "sequence_loss_summary": ingest.sequence_loss_summary,
     "arrival_delay_by_flight": ingest.arrival_delay_by_flight,
     "sensor_null_rates": ingest.sensor_null_rates,

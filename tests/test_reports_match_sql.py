@@ -2,7 +2,7 @@
 
 import pytest
 
-from skytrace.plans import features, ingest, quality
+from skytrace.plans import episodes, features, ingest, quality
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -34,6 +34,8 @@ CASES = [
     (ingest.sensor_null_rates, ingest.CHANNEL_GAPS_SQL),
     (ingest.late_sample_windows, ingest.LATE_WINDOWS_SQL),
     (ingest.link_dropouts, ingest.LINK_DROPOUTS_SQL),
+    (episodes.emi_episodes, episodes.EMI_EPISODES_SQL),
+    (episodes.rig_run_summary, episodes.DEVICE_RUNS_SQL),
 ]
 
 
