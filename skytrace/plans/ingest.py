@@ -48,8 +48,8 @@ def write_validated(bronze: DataFrame, silver_path: str, quarantine_path: str, s
     """Write valid rows on to silver (with sequence gaps) and rejected rows with their
     reason to the quarantine table."""
     valid, rejected = split_invalid(bronze)
-    refine_to_silver(valid, source).write.mode("append").parquet(silver_path)
-    rejected.write.mode("append").parquet(quarantine_path)
+    refine_to_silver(valid, source).write.mode("append").save(silver_path)
+    rejected.write.mode("append").save(quarantine_path)
 
 
 def sequence_loss_summary(spark: SparkSession, base: str) -> DataFrame:

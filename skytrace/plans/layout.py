@@ -46,6 +46,11 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def table_format(spark: SparkSession) -> str:
+    """File format of the layer tables: the session's default data source."""
+    return spark.conf.get("spark.sql.sources.default")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints written by jobs: ``spark.checkpoint.dir``.
 

@@ -62,7 +62,7 @@ def rebuild_silver(deliveries: DataFrame, folder: str, cfg: PipelineConfig = DEF
     deliveries.write.parquet(f"{folder}/received")
     received = spark.read.schema(deliveries.schema).parquet(f"{folder}/received")
     valid, rejected = split_invalid(received, cfg)
-    rejected.write.parquet(quarantine)
+    rejected.write.save(quarantine)
 
     merged = distinct_samples(valid)
     merged.write.parquet(f"{folder}/merged")
@@ -72,7 +72,7 @@ def rebuild_silver(deliveries: DataFrame, folder: str, cfg: PipelineConfig = DEF
     merged.join(gaps, place).select(
         *SAMPLE_FIELDS, epoch_ms_to_timestamp(cfg.time_ms).alias("ts"),
         "deliveries", "first_arrival", "source", "seq_gap",
-    ).write.parquet(silver)
+    ).write.save(silver)
     return silver, quarantine
 
 

@@ -19,8 +19,8 @@ from skytrace.streaming.sinks import drain
 def table_sources(spark: SparkSession, base: str, landing_format: str = "csv") -> IngestSources:
     """The three ingest sources over tables laid out like each source's messages."""
     return IngestSources(
-        eventhubs=lambda: stream_files(spark, table_glob(base, HUB), SCHEMAS[HUB]),
-        kafka=lambda: stream_files(spark, table_glob(base, BROKER), SCHEMAS[BROKER]),
+        eventhubs=lambda: stream_files(spark, table_glob(base, HUB), SCHEMAS[HUB], "parquet"),
+        kafka=lambda: stream_files(spark, table_glob(base, BROKER), SCHEMAS[BROKER], "parquet"),
         landing=landing_table_stream(spark, table_glob(base, LANDING)),
         landing_format=landing_format,
     )
@@ -31,7 +31,7 @@ def ingest_to_bronze(spark: SparkSession, sources: IngestSources, source: str, j
     run = new_run_dir(spark, job)
     path, checkpoint = f"{run}/bronze", f"{run}/_checkpoints/bronze"
     drain(start_bronze(source, sources, path, checkpoint, AVAILABLE_NOW))
-    return spark.read.parquet(path)
+    return spark.read.load(path)
 
 
 def kafka_to_bronze(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Table upkeep: compaction and clustering, catalog registration, range backfill, and the
 scheduled quality -> features -> backfill/compaction graph.
 
-Layer tables are plain Parquet folders. Batch-maintained gold tables are partitioned by the
+Layer tables are plain folders in the session's default format (``spark.sql.sources.default``,
+Parquet unless set). Batch-maintained gold tables are partitioned by the
 UTC date of the window (``window_date``), so a backfill rewrites only the dates it touches
 (dynamic partition overwrite) and date-bounded readers prune whole folders. Folders a
 running stream appends to are never rewritten in place: compaction writes a new folder and
@@ -29,7 +30,7 @@ from skytrace.operators.windows import (
     quality_windows,
 )
 from skytrace.plans.ingest import refine_to_silver
-from skytrace.plans.layout import SAMPLES, load, new_run_dir, work_root
+from skytrace.plans.layout import SAMPLES, load, new_run_dir, table_format, work_root
 
 DEFAULT_ROWS_PER_FILE = 2_000_000
 DATABASE = "flight"
@@ -48,7 +49,7 @@ def compact(
     key: str = "flight_id",
     order: str | None = "timestamp",
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> str:
     """Rewrite the table at ``src`` into ``dst``: fewer, larger files, rows of one key
     together and in ``order``. The rows are unchanged as a multiset; a date-partitioned
@@ -59,6 +60,7 @@ def compact(
     row id as the last range key splits even a mass of identical copies. The id comes from
     the scan position, so a retried task recomputes the same ids.
     """
+    fmt = fmt or table_format(spark)
     df = spark.read.format(fmt).load(src)
     cols = df.columns
     parts = [c for c in ("window_date",) if c in cols]
@@ -101,18 +103,20 @@ def compact_layers(
     out_root: str,
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     streaming_paths: set[str] | None = None,
+    ended_streams: set[str] | None = None,
 ) -> dict[str, str]:
     """Compact each named layer table into ``out_root/<name>`` and re-point a catalog table
     of that name when one exists. Returns the new folders.
 
     Folders a stream appends to are left untouched: the ones listed in
     ``streaming_paths`` and every streaming file-sink folder, since re-pointing readers to
-    a copy would hide the rows the stream keeps appending.
+    a copy would hide the rows the stream keeps appending. Name the folders of streams that
+    have ended for good in ``ended_streams``; these are compacted like any other.
     """
-    busy = streaming_paths or set()
+    busy, ended = streaming_paths or set(), ended_streams or set()
     moved = {}
     for name, path in tables.items():
-        if path in busy or is_stream_sink(spark, path):
+        if path in busy or (path not in ended and is_stream_sink(spark, path)):
             continue
         moved[name] = compact(spark, path, f"{out_root}/{name}", order=_order_column(name), rows_per_file=rows_per_file)
         qualified = f"{DATABASE}.{name}"
@@ -130,11 +134,11 @@ def compact_and_cluster(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "compact_and_cluster")
     bronze = f"{base.rstrip('/')}/{SAMPLES}.parquet"
     silver = f"{run}/silver"
-    refine_to_silver(load(spark, base, SAMPLES)).write.parquet(silver)
-    lake = build_gold(spark, spark.read.parquet(silver), run)
-    layers = {"bronze": bronze, "silver": silver, **lake}
-    moved = compact_layers(spark, layers, f"{run}/compacted")
-    return spark.read.parquet(moved["bronze"])
+    refine_to_silver(load(spark, base, SAMPLES)).write.save(silver)
+    lake = build_gold(spark, spark.read.load(silver), run)
+    compacted = compact(spark, bronze, f"{run}/compacted/bronze", fmt="parquet")
+    compact_layers(spark, {"silver": silver, **lake}, f"{run}/compacted")
+    return spark.read.parquet(compacted)
 
 
 # ---------------------------------------------------------------- catalog
@@ -144,7 +148,7 @@ def register_table(spark: SparkSession, name: str, path: str, database: str = DA
     """Register the folder as an external table, or point the table of that name at it."""
     table = f"{database}.{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {table_format(spark)} LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     if _is_partitioned(spark, table):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
@@ -168,7 +172,7 @@ def register_catalog(spark: SparkSession, lake: dict[str, str], database: str =
     if "silver" in lake:
         from skytrace.operators.windows import rule_windows
 
-        rules = rule_windows(spark.read.parquet(lake["silver"]))
+        rules = rule_windows(spark.read.load(lake["silver"]))
         rules.drop("ok_min_samples", "ok_no_nulls", "ok_noise", "ok_emi").createOrReplaceTempView("qc_rules")
         rules.createOrReplaceTempView("qc_rule_checks")
 
@@ -201,7 +205,7 @@ def write_gold(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         df.withColumn("window_date", utc_date("window_start"))
         .write.mode(mode)
         .partitionBy("window_date")
-        .parquet(path)
+        .save(path)
     )
 
 
@@ -221,8 +225,8 @@ def build_gold(spark: SparkSession, silver: DataFrame, root: str, cfg: PipelineC
     windows = combined_windows(silver, cfg).checkpoint()
     write_gold(windows.select(*QUALITY_COLUMNS), lake["qc_windowed"])
     write_gold(windows.select(*FEATURE_COLUMNS), lake["features"])
-    qc = spark.read.parquet(lake["qc_windowed"]).drop("window_date")
-    quality_summary(qc, cfg).write.mode("overwrite").parquet(lake["qc_flight_summary"])
+    qc = spark.read.load(lake["qc_windowed"]).drop("window_date")
+    quality_summary(qc, cfg).write.mode("overwrite").save(lake["qc_flight_summary"])
     return lake
 
 
@@ -231,8 +235,8 @@ def register_gold_catalog(spark: SparkSession, base: str) -> DataFrame:
     returns the published ``flight.flight_summary`` view."""
     run = new_run_dir(spark, "register_gold_catalog")
     silver_path = f"{run}/silver"
-    refine_to_silver(load(spark, base, SAMPLES)).write.parquet(silver_path)
-    lake = build_gold(spark, spark.read.parquet(silver_path), run)
+    refine_to_silver(load(spark, base, SAMPLES)).write.save(silver_path)
+    lake = build_gold(spark, spark.read.load(silver_path), run)
     lake["silver"] = silver_path
     register_catalog(spark, lake)
     return spark.table(f"{DATABASE}.flight_summary")
@@ -279,7 +283,7 @@ def _window_in_range(col: str, start_ms: int | None, end_ms: int | None):
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None where no folder or no data file is yet; other errors are raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.load(path)
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -335,13 +339,13 @@ def backfill(
             new.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("window_date")
-            .parquet(path)
+            .save(path)
         )
         # a date without any window left gets no rows above, so its old files are replaced here
         filled = {r["window_date"] for r in new.select("window_date").distinct().collect()}
         for date in sorted(set(replaced) - filled):
-            new.drop("window_date").limit(0).write.mode("overwrite").parquet(f"{path}/window_date={date}")
-    return spark.read.parquet(gold["qc_windowed"]).filter(
+            new.drop("window_date").limit(0).write.mode("overwrite").save(f"{path}/window_date={date}")
+    return spark.read.load(gold["qc_windowed"]).filter(
         _window_in_range("window_start", start_ms, end_ms)
     ).drop("window_date")
 
@@ -370,18 +374,18 @@ def run_job_graph(spark: SparkSession, silver_path: str, root: str, cfg: Pipelin
     """The scheduled graph: quality scoring, then features and correlation, then backfill
     and compaction - each step starts only after the previous one succeeded (an exception
     stops the graph). Returns the folders of the compacted gold tables."""
-    silver = spark.read.parquet(silver_path)
+    silver = spark.read.load(silver_path)
     gold = {"qc_windowed": f"{root}/gold/qc_windowed", "features": f"{root}/gold/features"}
     # step 1: quality scoring and the 10-minute summary
     write_gold(quality_windows(silver, cfg), gold["qc_windowed"])
-    qc = spark.read.parquet(gold["qc_windowed"]).drop("window_date")
+    qc = spark.read.load(gold["qc_windowed"]).drop("window_date")
     gold["qc_flight_summary"] = f"{root}/gold/qc_flight_summary"
-    quality_summary(qc, cfg).write.mode("overwrite").parquet(gold["qc_flight_summary"])
+    quality_summary(qc, cfg).write.mode("overwrite").save(gold["qc_flight_summary"])
     # step 2: features and the correlation refresh
     write_gold(feature_windows(silver, cfg), gold["features"])
-    feats = spark.read.parquet(gold["features"]).drop("window_date")
+    feats = spark.read.load(gold["features"]).drop("window_date")
     gold["emi_perf_corr"] = f"{root}/gold/emi_perf_corr"
-    emi_correlation(feats).write.mode("overwrite").parquet(gold["emi_perf_corr"])
+    emi_correlation(feats).write.mode("overwrite").save(gold["emi_perf_corr"])
     # step 3: backfill of all closed windows from every row, then compaction
     backfill(spark, silver, gold, cfg=cfg)
     tables = {k: gold[k] for k in ("qc_windowed", "features", "qc_flight_summary")}
@@ -393,6 +397,6 @@ def quality_features_compaction_graph(spark: SparkSession, base: str) -> DataFra
     gold quality windows."""
     run = new_run_dir(spark, "quality_features_compaction_graph")
     silver_path = f"{run}/silver"
-    refine_to_silver(load(spark, base, SAMPLES)).write.parquet(silver_path)
+    refine_to_silver(load(spark, base, SAMPLES)).write.save(silver_path)
     out = run_job_graph(spark, silver_path, run)
-    return spark.read.parquet(out["qc_windowed"]).drop("window_date")
+    return spark.read.load(out["qc_windowed"]).drop("window_date")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skytrace.plans.layout import table_format
 from skytrace.schema import landing_file_schema
 from skytrace.sources.landing import csv_to_bronze, json_to_bronze
 from skytrace.sources.payloads import broker_to_raw, hub_to_raw, to_bronze
@@ -23,9 +24,9 @@ from skytrace.sources.payloads import broker_to_raw, hub_to_raw, to_bronze
 StreamFactory = Callable[[], DataFrame]
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, fmt: str | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Batch snapshot of a table stored at ``path``."""
-    r = spark.read.format(fmt)
+    r = spark.read.format(fmt or table_format(spark))
     if schema is not None:
         r = r.schema(schema)
     return r.load(path)
@@ -35,7 +36,7 @@ def stream_files(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Tail the files under ``path`` (a folder or a glob) as a stream with a fixed schema.
@@ -43,7 +44,7 @@ def stream_files(
     New files are picked up oldest first and each exactly once; the set of files already
     read is kept in the query's checkpoint. ``max_files_per_trigger`` bounds a micro-batch.
     """
-    r = spark.readStream.format(fmt).schema(schema)
+    r = spark.readStream.format(fmt or table_format(spark)).schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.load(path)

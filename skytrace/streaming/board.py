@@ -46,7 +46,7 @@ def start_board(
 
     def publish(board: DataFrame, batch: int) -> None:
         path = f"{folder}/batch={batch}"
-        board.write.mode("overwrite").parquet(path)
+        board.write.mode("overwrite").save(path)
         register_table(board.sparkSession, table, path)
 
     writer = flight_status(samples).writeStream.outputMode("complete").foreachBatch(publish)

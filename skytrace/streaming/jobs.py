@@ -31,7 +31,7 @@ def start_bronze(
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> StreamingQuery:
     """Ingest the chosen source into the bronze table (stateless: no shuffle)."""
     df = bronze_stream(source, sources).select(*BRONZE_COLUMNS)
@@ -45,7 +45,7 @@ def start_silver(
     source: str = "autoloader",
     trigger: dict | None = None,
     cfg: PipelineConfig = DEFAULT,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Refine a bronze stream into the silver table with carried sequence gaps."""
@@ -61,7 +61,7 @@ def _by_date(windows: DataFrame, partition_by_date: bool) -> tuple[DataFrame, li
 
 def start_quality(
     silver: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, cfg: PipelineConfig = DEFAULT,
-    fmt: str = "parquet", shuffle_partitions: int | None = None, partition_by_date: bool = False,
+    fmt: str | None = None, shuffle_partitions: int | None = None, partition_by_date: bool = False,
 ) -> StreamingQuery:
     """Append each final 100 ms quality window to the gold quality table (optionally in
     UTC-date folders, so date-bounded readers and compaction of closed days prune)."""
@@ -71,7 +71,7 @@ def start_quality(
 
 def start_features(
     silver: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, cfg: PipelineConfig = DEFAULT,
-    fmt: str = "parquet", shuffle_partitions: int | None = None, partition_by_date: bool = False,
+    fmt: str | None = None, shuffle_partitions: int | None = None, partition_by_date: bool = False,
 ) -> StreamingQuery:
     """Append each final 100 ms feature window to the gold features table (optionally in
     UTC-date folders)."""
@@ -86,7 +86,7 @@ def start_summary(
     table: str | None = "flight.qc_flight_summary",
     trigger: dict | None = None,
     cfg: PipelineConfig = DEFAULT,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Roll the gold quality stream into 10-minute summaries, registered as ``table``."""
@@ -96,13 +96,13 @@ def start_summary(
                          shuffle_partitions=shuffle_partitions)
 
 
-def tail(spark: SparkSession, path: str, like: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
+def tail(spark: SparkSession, path: str, like: DataFrame | None = None, fmt: str | None = None) -> DataFrame:
     """Stream a layer table written by a previous hop (schema taken from its snapshot, or from ``like``).
 
     There is no cap on files per micro-batch: it could split what the previous hop wrote at once, and
     the first part would move the watermark past the rest.
     """
-    schema = (like if like is not None else spark.read.format(fmt).load(path)).schema
+    schema = (like if like is not None else read_table(spark, path, fmt)).schema
     return stream_files(spark, path, schema, fmt)
 
 

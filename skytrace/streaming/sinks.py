@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skytrace.plans.layout import table_format
+
 
 def append_stream(
     df: DataFrame,
     path: str,
     checkpoint: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     trigger: dict | None = None,
     partition_by: list[str] | None = None,
     table: str | None = None,
@@ -39,7 +41,7 @@ def append_stream(
             return append_stream(df, path, checkpoint, fmt, trigger, partition_by, table, query_name)
         finally:
             conf.set("spark.sql.shuffle.partitions", before)
-    w = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    w = df.writeStream.format(fmt or table_format(df.sparkSession)).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
     if trigger:

@@ -91,6 +91,27 @@ def test_compact_layers_skips_stream_sinks_and_keeps_partitions(spark, sf0001):
     assert _multiset(out) == _multiset(spark.read.parquet(batch_gold))
     assert any(d.startswith("window_date=") for d in os.listdir(moved["qc_windowed"]))
 
+    ended = tables.compact_layers(spark, {"features": stream_gold}, f"{work}/ended", ended_streams={stream_gold})
+    assert _multiset(spark.read.parquet(ended["features"])) == _multiset(spark.read.parquet(stream_gold))
+
+
+def test_layer_tables_follow_the_default_format(spark, sf0001):
+    from skytrace.plans.streams import kafka_to_bronze
+
+    want = spark.read.load(f"{sf0001}/{SAMPLES}.parquet").select("flight_id").distinct().count()
+    spark.conf.set("spark.sql.sources.default", "orc")
+    try:
+        work = tempfile.mkdtemp()
+        samples = load(spark, sf0001, SAMPLES)
+        lake = tables.build_gold(spark, samples, work)
+        tables.register_catalog(spark, lake, "flight_orc")
+        assert spark.table("flight_orc.flight_summary").count() == want
+        tables.backfill(spark, samples, lake, "2026-03-02T10:00:00Z", "2026-03-02T11:00:00Z")
+        assert spark.read.orc(lake["qc_windowed"]).count() == quality_windows(samples).count()
+        assert kafka_to_bronze(spark, sf0001).inputFiles()[0].endswith(".orc")
+    finally:
+        spark.conf.unset("spark.sql.sources.default")
+
 
 def test_window_date_does_not_follow_session_zone(spark, sf0001):
     from skytrace.functions.columns import utc_date
