@@ -17,17 +17,32 @@ from skytrace.llm.simhash import near_duplicates
 from skytrace.llm.store import keep, read
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id and text, and all other columns in a struct, where no operator's result can clash with them."""
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", others.alias("row"))
+
+
+def unpacked(result: DataFrame, columns: list[str]) -> DataFrame:
+    return result.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter. Rows without an id go too,
-    since no later decision could name them."""
+    since no later decision could name them. If no document names its language, there is nothing to
+    learn from, and all others stay."""
     named = docs.where("doc_id is not null")
-    told = identify_languages(named, learn_languages(named))
-    return told.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    known = learn_languages(named)
+    if not known.languages:
+        return named
+    told = identify_languages(packed(named), known)
+    return unpacked(told.where(F.col("lang_pred") != UNDETERMINED), docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that a document with a smaller id has too."""
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Drop lines that a document with a smaller id has too, and bring ``n_chars`` up to date."""
+    kept = unpacked(dedup_lines(packed(docs)), docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +58,13 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the mixture, with the words taken from each (``taken``, repeats counted)."""
-    taken = mix_sources(docs).where("taken > 0").drop("source")
-    return docs.join(taken, "doc_id").select(*docs.columns, "size", "source_size", "target", "taken")
+    """Documents in the mixture, with the words taken from each (``taken``, repeats counted).
+
+    The columns added replace those of the same name.
+    """
+    added = ["size", "source_size", "target", "taken"]
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in added]
+    return mix_sources(docs, whole_rows=True).where("taken > 0").select(*columns, *added)
 
 
 STAGES = [

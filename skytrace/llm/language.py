@@ -22,6 +22,8 @@ HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: ASCII letters in lower case; every other ASCII byte becomes a space.
 LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 SPACES = 0x20202020
+#: Bytes of text whose n-grams are held at a time; a longer text is a block of its own.
+BLOCK = 4 << 20
 
 
 class LanguageFilter(NamedTuple):
@@ -44,6 +46,18 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).astype(np.uint64), starts
 
 
+def _blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > BLOCK:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
+
+
 def learn_languages(
     docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_docs: int = 20_000, min_share: float = 2e-5
 ) -> LanguageFilter:
@@ -69,10 +83,11 @@ def learn_languages(
             langs = np.array(batch["lang"].to_pylist(), object)
             texts = np.array([*(t.as_py() for t in batch["text"]), b""], object)[:-1]
             for lang in sorted(set(langs)):
-                grams, n = np.unique(_grams(list(texts[langs == lang]))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
-                )
+                for block in _blocks(list(texts[langs == lang])):
+                    grams, n = np.unique(_grams(block)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
+                    )
 
     counts = sample.mapInArrow(counted, "lang string, gram long, n long").where(F.col("gram") != SPACES)
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -109,8 +124,7 @@ def identify_languages(docs: DataFrame, known: LanguageFilter, id_col: str = "do
         for batch in batches:
             texts = [t.as_py() or b"" for t in batch.column(batch.num_columns - 1)]
             answers, scores = [], []
-            for i in range(0, len(texts), 500):
-                block = texts[i : i + 500]
+            for block in _blocks(texts):
                 grams, starts = _grams(block)
                 first, second = _slots(grams)
                 n = np.add.reduceat((grams != SPACES).astype(np.int64), starts[:-1])

@@ -51,11 +51,13 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Decide how many words of each document enter the mixture.
 
     Returns one row per input row: id, ``source``, ``size`` (words), ``source_size``,
-    ``target`` (its source's budget) and ``taken``. A source's documents are put in a random
+    ``target`` (its source's budget) and ``taken``; with ``whole_rows`` also ``row``, a struct of all
+    the input's columns. A source's documents are put in a random
     order that depends only on seed and id. Whole epochs take every document once; the rest of
     the budget takes documents in that order, and the one that reaches the budget gives only
     the words still wanted. So the words taken add up to each budget, rounded down.
@@ -65,12 +67,14 @@ def mix_sources(
     places without changing the result. An empty table gives an empty result.
     """
     key = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
+    passed = [F.struct("*").alias("row")] if whole_rows else []
     sized = docs.select(
         F.col(id_col),
         F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
         key.alias("_key"),
         F.pmod(F.shiftrightunsigned(key, 40), F.lit(KEY_RANGES)).alias("_range"),
+        *passed,
     )
     # A source is never one group: its documents are summed per key range first.
     ranges = sized.groupBy("source", "_range").agg(F.sum("size").alias("_range_size"))
@@ -96,4 +100,5 @@ def mix_sources(
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.floor(F.col("target")) - epochs * F.col("source_size") - F.col("_start") - F.col("_before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select(id_col, "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select(id_col, "source", "size", "source_size", "target", taken.cast("long").alias("taken"),
+                         *[F.col("row") for _ in passed])
