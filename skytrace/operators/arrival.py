@@ -5,19 +5,20 @@ time seen so far had already closed when the sample arrived. The running maximum
 the global arrival order, which a window without partitions would compute in one task.
 Instead:
 
-* rows are first reduced to distinct arrival instants (microseconds) by a hash aggregate,
-  which merges map-side, so a bulk upload landing at one instant is a single row here;
-* instants are cut into 100 ms arrival buckets; a window partitioned by bucket gives the
-  maximum over strictly earlier instants of the same bucket (at most 100,000 instants);
-* each bucket's maximum becomes a prefix maximum in two levels (buckets within a minute,
-  then minutes), so no task sees more than a minute of buckets or the list of minutes,
-  both bounded by the time span rather than the data volume;
-* rows join back to their instant's running maximum on the instant key.
+* arrivals are cut into buckets of 100 ms, and a hash aggregate, merged map-side, gives each
+  bucket's largest event time;
+* these become a prefix maximum in two levels (buckets within a minute, then minutes), so no
+  task sees more than a minute of buckets or the list of minutes, both bounded by the time
+  span rather than the data volume;
+* that small table settles nearly all rows: they are late by what earlier buckets held, or in
+  time whatever their own bucket holds;
+* only for the rows in between are arrival instants ordered within their bucket, together with
+  the few samples whose event time exceeds all earlier buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
@@ -65,36 +66,28 @@ def late_rows(samples: DataFrame, cfg: PipelineConfig = DEFAULT, bucket_us: int
     A sample is late when some sample that arrived strictly earlier (any flight) has an
     event time at least ``lateness`` past the end of this sample's window.
     """
-    t = cfg.time_ms
-    size = cfg.sample_window_ms
+    t, size = cfg.time_ms, cfg.sample_window_ms
     arr = F.unix_micros("arrived_at")
-    instants = (
-        samples.select(arr.alias("_arr"), F.col(t).alias("_t"))
-        .groupBy("_arr")
-        .agg(F.max("_t").alias("_imax"))
-        .withColumn("_bucket", F.floor(F.col("_arr") / bucket_us).cast("bigint"))
-    )
-    earlier_in_bucket = Window.partitionBy("_bucket").orderBy("_arr").rowsBetween(Window.unboundedPreceding, -1)
-    instants = instants.withColumn("_before_in_bucket", F.max("_imax").over(earlier_in_bucket))
-    bucket_max = instants.groupBy("_bucket").agg(F.max("_imax").alias("_bmax"))
-    seen = instants.join(_prefix_max_before(bucket_max), "_bucket", "left").select(
-        "_arr", F.greatest("_before_in_bucket", "_before_bucket").alias("_seen")
-    )
+    bucket = F.floor(arr / bucket_us).cast("bigint")
+    bucket_max = samples.groupBy(bucket.alias("_bucket")).agg(F.max(t).alias("_bmax"))
+    bounds = bucket_max.join(_prefix_max_before(bucket_max), "_bucket")
+
     wstart = F.try_subtract(F.col(t), F.pmod(F.col(t), F.lit(size)))
-    return (
-        samples.filter(F.col(t).isNotNull())
-        .withColumn("_arr", arr)
-        .join(seen, "_arr", "left")
-        .withColumn("_window_start_ms", wstart)
-        .withColumn(
-            "is_late",
-            F.coalesce(
-                F.try_add(wstart, F.lit(size)) <= F.try_subtract(F.col("_seen"), F.lit(cfg.sample_lateness_ms)),
-                F.lit(False),
-            ),
-        )
-        .drop("_arr", "_seen")
-    )
+    closing = F.try_add(F.col("_window_start_ms"), F.lit(size + cfg.sample_lateness_ms))
+
+    def closed_by(seen: str) -> Column:
+        return F.coalesce(F.col(seen) >= closing, F.lit(False))
+
+    placed = samples.filter(F.col(t).isNotNull()).withColumns({"_arr": arr, "_bucket": bucket, "_window_start_ms": wstart})
+    judged = placed.join(bounds, "_bucket", "left").withColumn("is_late", closed_by("_before_bucket"))
+    is_open = ~F.col("is_late") & closed_by("_bmax")
+    raises = F.coalesce(F.col(t) > F.col("_before_bucket"), F.lit(True))
+    instants = judged.filter(is_open | raises).groupBy("_bucket", "_arr").agg(F.max(F.when(raises, F.col(t))).alias("_imax"))
+    earlier = Window.partitionBy("_bucket").orderBy("_arr").rowsBetween(Window.unboundedPreceding, -1)
+    seen = instants.select("_bucket", "_arr", F.max("_imax").over(earlier).alias("_seen"))
+    ordered = judged.filter(is_open).join(seen, ["_bucket", "_arr"]).withColumn("is_late", closed_by("_seen"))
+    columns = [*samples.columns, "_window_start_ms", "is_late"]
+    return judged.filter(~is_open).select(*columns).unionAll(ordered.select(*columns))
 
 
 def late_windows(samples: DataFrame, cfg: PipelineConfig = DEFAULT, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
