@@ -18,7 +18,7 @@ from skytrace.functions.columns import utc_date
 from skytrace.operators.rollups import quality_summary
 from skytrace.operators.windows import feature_windows, quality_windows
 from skytrace.schema import BRONZE_COLUMNS
-from skytrace.sources.readers import IngestSources, bronze_stream, stream_files
+from skytrace.sources.readers import IngestSources, bronze_stream, read_table, stream_files
 from skytrace.streaming.silver import stream_to_silver
 from skytrace.streaming.sinks import append_stream
 
