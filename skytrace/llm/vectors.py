@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,20 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Batches sorted by ``size``, the vectors' length, in one series for each length."""
+
+    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            for a, b in pairwise([0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]):
+                if b > a:
+                    yield int(sizes[a]), batch.slice(a, b - a)
+
+    for _, series in groupby(cut(), key=lambda part: part[0]):
+        yield (batch for _, batch in series)
+
+
 def _close_pairs(unit, starts, min_cosine) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows in the same bucket that reach the cosine, block by block."""
     sizes = np.diff(starts)
@@ -98,7 +113,7 @@ def linked_vectors(
     )
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_buckets(batches, 20_000):
+        for table, starts in (found for series in _by_length(batches) for found in whole_buckets(series, 20_000)):
             node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
             number, crossed, side = (table[c].to_numpy() for c in ("table", "crossed", "slice"))
             keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
@@ -120,7 +135,7 @@ def linked_vectors(
             )
 
     met = meet_in_buckets(places, MAX_BUCKET).join(classes.select("node", "copies", "vector", "keys"), "node")
-    met = met.repartition("bucket").sortWithinPartitions("bucket")
+    met = met.withColumn("size", F.size("vector")).repartition("bucket").sortWithinPartitions("size", "bucket")
     links = keep(met.mapInArrow(linked, "a long, b long, links long"), "vector-links")
 
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

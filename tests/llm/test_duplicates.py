@@ -82,6 +82,15 @@ def test_vector_links(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 906))
 
 
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(5)
+    base = [rng.standard_normal(n) for n in (4, 8, 12, 8, 4, 12)]
+    rows = [(10 * i + k, (v * (k + 1)).tolist(), 1) for i, v in enumerate(base) for k in range(3)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").coalesce(1)
+    got = {(r.vec_id, r.n_links, r.component_id) for r in linked_vectors(df).collect()}
+    assert got == {(10 * i + k, 2, 10 * i) for i in range(6) for k in range(3)}
+
+
 def brute_cut(texts):
     n = substrings.LENGTH
     count = Counter(t[i : i + n] for t in texts for i in range(len(t) - n + 1))
