@@ -60,6 +60,8 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the mixture, with the words taken from each (``taken``, repeats counted).
 
+    Each document comes out once with its whole text. Texts only have the target weights once a reader
+    applies ``taken``: repeat the text ``taken div size`` times, then add its first ``taken % size`` words.
     The columns added replace those of the same name.
     """
     added = ["size", "source_size", "target", "taken"]
@@ -77,7 +79,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``."""
+    """Apply all stages to the documents in ``folder``; readers must apply ``taken`` (see ``mixture``)."""
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, folder), f"corpus-{name.replace(' ', '-')}")
