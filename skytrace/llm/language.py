@@ -22,8 +22,8 @@ HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: ASCII letters in lower case; every other ASCII byte becomes a space.
 LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 SPACES = 0x20202020
-#: Bytes of text whose n-grams are held at a time; a longer text is a block of its own.
-BLOCK = 4 << 20
+#: Bytes of text whose n-grams are held at a time; a longer text comes in several pieces.
+BLOCK = 1 << 18
 
 
 class LanguageFilter(NamedTuple):
@@ -38,24 +38,40 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
         yield ((grams + np.uint64(1)) * np.uint64(m)) >> shift
 
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-byte grams of the texts, and where each text's grams start, the number of all last."""
-    spaced = [b"  " + t.translate(LETTERS) + b"  " for t in texts]
-    starts = np.cumsum([0, *map(len, spaced)])
-    data = b"".join(spaced) + b"   "
-    return np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).astype(np.uint64), starts
-
-
-def _blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    held, size = [], 0
-    for text in texts:
-        if held and size + len(text) > BLOCK:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text)
-    if held:
-        yield held
+class Grams(NamedTuple):
+    rows: np.ndarray  # numbers of the texts
+    starts: np.ndarray  # where the n-grams of each start
+    grams: np.ndarray
+
+
+def _blocks(texts: list[bytes]) -> Iterator[Grams]:
+    """The 4-byte grams of the texts, about ``BLOCK`` at a time. Each text counts as standing between
+    two spaces on both sides. Grams that lie in no text are ``SPACES``."""
+    rows: list[int] = []
+    pieces: list[bytes] = []
+    size = 0
+
+    def block() -> Grams:
+        data = b"".join(pieces) + b"   "
+        ends = np.cumsum([0, *map(len, pieces)])
+        grams = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).astype(np.uint64)
+        for k in (1, 2, 3):  # these run on into the next piece
+            grams[ends[1:] - k] = SPACES
+        return Grams(np.array(rows), ends[:-1], grams)
+
+    for row, text in enumerate(texts):
+        length = len(text) + 4
+        for at in range(0, length, BLOCK):
+            piece = text[max(0, at - 2) : at + BLOCK + 1].translate(LETTERS)
+            piece = piece if at else b"  " + piece
+            rows.append(row)
+            pieces.append(piece.ljust(min(BLOCK, length - at) + 3))
+            size += len(piece)
+            if size >= BLOCK:
+                yield block()
+                rows, pieces, size = [], [], 0
+    if pieces:
+        yield block()
 
 
 def learn_languages(
@@ -83,11 +99,12 @@ def learn_languages(
             langs = np.array(batch["lang"].to_pylist(), object)
             texts = np.array([*(t.as_py() for t in batch["text"]), b""], object)[:-1]
             for lang in sorted(set(langs)):
-                for block in _blocks(list(texts[langs == lang])):
-                    grams, n = np.unique(_grams(block)[0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
-                    )
+                parts = [np.unique(b.grams, return_counts=True) for b in _blocks(list(texts[langs == lang]))]
+                grams, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
+                )
 
     counts = sample.mapInArrow(counted, "lang string, gram long, n long").where(F.col("gram") != SPACES)
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -107,7 +124,12 @@ def learn_languages(
 
 
 def _has_letter(text: bytes) -> bool:
-    return bool(text.translate(LETTERS, b" ").strip(b" ")) and any(c.isalpha() for c in text.decode(errors="replace"))
+    # piece by piece; the overlap holds any letter that a cut would split
+    pieces = (text[at : at + BLOCK + 3] for at in range(0, len(text), BLOCK))
+    return any(
+        piece.translate(LETTERS, b" ").strip(b" ") and any(c.isalpha() for c in piece.decode(errors="replace"))
+        for piece in pieces
+    )
 
 
 def identify_languages(docs: DataFrame, known: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,23 +145,22 @@ def identify_languages(docs: DataFrame, known: LanguageFilter, id_col: str = "do
         languages, slots, chance = shared.value
         for batch in batches:
             texts = [t.as_py() or b"" for t in batch.column(batch.num_columns - 1)]
-            answers, scores = [], []
-            for block in _blocks(texts):
-                grams, starts = _grams(block)
+            n, found = np.zeros(len(texts), np.int64), np.zeros((len(languages), len(texts)), np.int64)
+            for rows, starts, grams in _blocks(texts):
+                known_gram = grams != SPACES
+                np.add.at(n, rows, np.add.reduceat(known_gram.astype(np.int64), starts))
                 first, second = _slots(grams)
-                n = np.add.reduceat((grams != SPACES).astype(np.int64), starts[:-1])
-                shares = np.zeros((len(languages), len(block)))
                 for k in range(len(languages)):
                     if k % 64 == 0:
-                        masks = slots[k // 64][first] & slots[k // 64][second]
+                        masks = slots[k // 64][first] & slots[k // 64][second] & np.where(known_gram, ~np.uint64(0), np.uint64(0))
                     has = ((masks >> np.uint64(k % 64)) & np.uint64(1)).astype(np.int32)
-                    found = np.add.reduceat(has, starts[:-1]) / np.maximum(n, 1)
-                    shares[k] = np.clip((found - chance[k]) / (1 - chance[k]), 0, 1)
-                best = shares.argmax(axis=0) if languages else np.zeros(len(block), int)
-                for j, text in enumerate(block):
-                    sure = bool(languages) and _has_letter(text)
-                    answers.append(languages[best[j]] if sure else UNDETERMINED)
-                    scores.append(float(shares[best[j], j]) if sure else 0.0)
+                    np.add.at(found[k], rows, np.add.reduceat(has, starts))
+            shares = found / np.maximum(n, 1)
+            shares = np.clip((shares - chance[:, None]) / (1 - chance[:, None]), 0, 1)
+            best = shares.argmax(axis=0) if languages else np.zeros(len(texts), int)
+            sure = [bool(languages) and _has_letter(text) for text in texts]
+            answers = [languages[k] if ok else UNDETERMINED for k, ok in zip(best, sure)]
+            scores = [float(shares[k, j]) if ok else 0.0 for j, (k, ok) in enumerate(zip(best, sure))]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(answers, pa.string()), pa.array(scores, pa.float64())], names=out.names
             )

@@ -3,6 +3,10 @@
 import os
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from skytrace.llm import language
 from skytrace.llm.language import identify_languages, learn_languages
 from skytrace.llm.licenses import scan_licenses
 from skytrace.llm.tokens import _encoder, count_in_chunks, count_tokens
@@ -63,3 +67,23 @@ def test_language_of_held_out_texts(spark):
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in range(900, 904))
     none = learn_languages(df.limit(0))
     assert {r.lang_pred for r in identify_languages(df.limit(5), none).collect()} == {"und"}
+
+
+def test_long_texts_give_the_same_grams_in_pieces(monkeypatch):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("ab \u00e9Z1", k=n)).encode() for n in (0, 1, 95, 97, 98, 101, 700, 3, 5)]
+
+    def grams():
+        found = []
+        for rows, starts, grams in language._blocks(texts):
+            owner = rows[np.searchsorted(starts, np.arange(len(grams)), "right") - 1]
+            found += [(int(r), int(g)) for r, g in zip(owner, grams) if g != language.SPACES]
+        return sorted(found)
+
+    whole = grams()
+    padded = "  ab  ".encode()
+    assert len([g for r, g in whole if r == 0]) == 0 and len(whole) > sum(map(len, texts)) // 2
+    monkeypatch.setattr(language, "BLOCK", 101)
+    assert grams() == whole
+    texts[:] = [b"aB"]
+    assert grams() == sorted((0, int.from_bytes((padded + b"   ")[i : i + 4], "little")) for i in range(5) if (padded + b"   ")[i : i + 4].strip())
