@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.chat import format_conversations, read_turns, text_parts, unescape
+from skytrace.llm.filter_audit import filter_interactions, text_faults
+from skytrace.llm.infill import fill_in_middle, restored
 from skytrace.llm.language import identify_languages, learn_languages
+from skytrace.llm.language_model import learn_model, score_texts
 from skytrace.llm.leaks import find_leaks
 from skytrace.llm.licenses import scan_licenses
 from skytrace.llm.lines import dedup_lines
@@ -103,3 +106,30 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, each with the item and the edits between them."""
     return find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each order of applying them, by source, and what good text that costs."""
+    verdicts = text_faults(read(spark, folder, "documents"))
+    labels = read(spark, folder, "labels").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost")
+    )
+    marked = verdicts.join(labels, F.col("doc_id") == F.col("_id"), "left")
+    return filter_interactions(marked, ["A", "B", "C", "D", "E"], ["good_lost", "toxic_lost"])
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document by a suffix tree learnt from the documents outside the held-out seventh."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(docs, learn_model(docs.where(~F.coalesce(held_out, F.lit(False)))))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's parts and form as a fill-in-the-middle text, with digests of it and of the text restored from it."""
+    made = fill_in_middle(read(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
