@@ -73,3 +73,20 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     return f"{work_root(spark)}/skytrace/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def _at(spark: SparkSession, path: str):
+    """A path and the file system that it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    path, system = _at(spark, pattern)
+    return [f.getPath().toString() for f in system.globStatus(path) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    path, system = _at(spark, path)
+    system.mkdirs(path)

@@ -30,7 +30,7 @@ from skytrace.operators.windows import (
     quality_windows,
 )
 from skytrace.plans.ingest import refine_to_silver
-from skytrace.plans.layout import SAMPLES, load, new_run_dir, table_format, work_root
+from skytrace.plans.layout import SAMPLES, files, load, new_run_dir, table_format, work_root
 
 DEFAULT_ROWS_PER_FILE = 2_000_000
 DATABASE = "flight"
@@ -81,12 +81,9 @@ def compact(
 
 
 def is_stream_sink(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is the output folder of a streaming file sink (it holds the
-    sink's ``_spark_metadata`` commit log)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    log = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_spark_metadata")
-    return bool(log.getFileSystem(conf).exists(log))
+    """True when ``path`` is the output folder of a stream: it holds a streaming file sink's
+    ``_spark_metadata`` commit log, or folders of single commits."""
+    return any(files(spark, f"{path.rstrip('/')}/{name}") for name in ("_spark_metadata", "commit=*"))
 
 
 def _order_column(name: str) -> str:

@@ -1,114 +1,83 @@
 """Streaming silver refinement: sequence gaps carried across micro-batches.
 
-``lag`` is not available on a stream, so each flight's last (timestamp, seq) is kept in
-Spark's state store by ``applyInPandasWithState``. Within a micro-batch a flight's rows are
-sorted by (timestamp, seq, arrival); a row ordered before the stored sample arrived too late
-for its predecessor to be known, so it gets a NULL gap and leaves the state alone. State is
-two longs per flight key and has no timeout: a processing-time timeout keeps a drained
-stream scheduling empty batches, and an event-time timeout would drop late rows, which
-silver must keep. Micro-batch size is bounded by the source's trigger limits, which
-bounds the rows of one flight handed to one pandas call.
-
-Rows missing event time, sequence or flight key bypass the state (NULL gap). Arrow hands
-NaN back to Spark as NULL, so NaN readings travel as a flag column and are restored after.
+``lag`` is not available on a stream, so each micro-batch is refined as a batch: each flight's last
+sample so far joins it as one more row, and gaps are found in chunks of event time, as in the batch job.
+So no task holds a whole flight, however many of the rows it has.
+
+The last samples are kept beside the query's checkpoint, one small table per micro-batch with the last
+sample of each flight in it. What a flight's last sample was before a micro-batch is the latest one in the
+tables of the earlier ones. A repeated micro-batch thus finds the same state and gives the same rows.
+
+A row ordered before its flight's last sample arrived too late for its predecessor to be known: it gets a
+NULL gap and no row follows it. So do rows missing event time, sequence or flight key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skytrace.config import DEFAULT, PipelineConfig
 from skytrace.functions.columns import epoch_ms_to_timestamp
-from skytrace.operators.sequence import key_fields_present
-
-_STATE_SCHEMA = "last_ts long, last_seq long"
-
-
-def _gap_function(time_col: str, seq_col: str, order_extra: list[str]):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        pdf = pdf.sort_values([time_col, seq_col, *order_extra], kind="mergesort").reset_index(drop=True)
-        ts = pdf[time_col].to_numpy(dtype=np.int64)
-        sq = pdf[seq_col].to_numpy(dtype=np.int64)
-        if state.exists:
-            last_ts, last_seq = state.get
-            stale = (ts < last_ts) | ((ts == last_ts) & (sq < last_seq))
-        else:
-            last_ts = last_seq = None
-            stale = np.zeros(len(pdf), dtype=bool)
-        fresh_idx = np.flatnonzero(~stale)
-        gaps = pd.array([pd.NA] * len(pdf), dtype="Int64")
-        if len(fresh_idx):
-            cur = sq[fresh_idx]
-            prev = np.empty(len(fresh_idx), dtype=np.int64)
-            prev[1:] = cur[:-1]
-            has_prev = np.ones(len(fresh_idx), dtype=bool)
-            if last_seq is None:
-                prev[0] = 0
-                has_prev[0] = False
-            else:
-                prev[0] = last_seq
-            with np.errstate(over="ignore"):
-                diff = cur - prev
-            # a difference that does not fit in a long is unknown, as in the batch job
-            overflow = ((cur ^ prev) & (cur ^ diff)) < 0
-            vals = pd.array(diff, dtype="Int64")
-            vals[~has_prev | overflow] = pd.NA
-            gaps[fresh_idx] = vals
-            last = fresh_idx[-1]
-            state.update((int(ts[last]), int(sq[last])))
-        pdf["seq_gap"] = gaps
-        yield pdf
-
-    return step
-
-
-def stream_sequence_gaps(
-    bronze: DataFrame,
-    cfg: PipelineConfig = DEFAULT,
-) -> DataFrame:
-    """Add ``seq_gap`` to a bronze stream, one output row per input row."""
-    cols = bronze.columns
-    doubles = [f.name for f in bronze.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    # pandas can't hold every timestamp that a message may carry, so they pass as microseconds
-    times = [f.name for f in bronze.schema.fields if isinstance(f.dataType, T.TimestampType)]
-    extra = [c for c in ("arrived_at",) if c in cols]
-    valid = bronze.filter(key_fields_present(cfg)).select(
-        *[F.unix_micros(c).alias(c) if c in times else c for c in cols], *[F.isnan(c).alias(f"_nan_{c}") for c in doubles]
-    )
-    invalid = bronze.filter(~key_fields_present(cfg)).withColumn("seq_gap", F.lit(None).cast("bigint"))
-    out_schema = T.StructType(valid.schema.fields + [T.StructField("seq_gap", T.LongType(), True)])
-    gapped = valid.groupBy(cfg.key).applyInPandasWithState(
-        _gap_function(cfg.time_ms, cfg.seq, extra),
-        outputStructType=out_schema,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    restored = [
-        F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c) if c in doubles
-        else F.timestamp_micros(c).alias(c) if c in times else F.col(c)
-        for c in cols
-    ]
-    return gapped.select(*restored, "seq_gap").unionByName(invalid.select(*cols, "seq_gap"))
-
-
-def stream_to_silver(bronze: DataFrame, source: str, cfg: PipelineConfig = DEFAULT) -> DataFrame:
-    """Silver stream: bronze columns, exact ``ts``, carried ``seq_gap`` and ``source``."""
-    cols = bronze.columns
-    return stream_sequence_gaps(bronze, cfg).select(
-        *cols,
-        epoch_ms_to_timestamp(cfg.time_ms).alias("ts"),
-        "seq_gap",
-        F.lit(source).alias("source"),
+from skytrace.operators.sequence import key_fields_present, sequence_gaps
+from skytrace.plans.layout import files
+from skytrace.streaming.commits import COMMIT, commit_path, write_commit
+
+#: Micro-batches after which the last samples of all flights are written together again.
+WHOLE_EVERY = 50
+
+
+def last_samples(spark: SparkSession, folder: str, before: int, cfg: PipelineConfig = DEFAULT) -> DataFrame | None:
+    """Each flight's last (event time, sequence) before micro-batch ``before``; None if there is none."""
+    first = (before - 1) // WHOLE_EVERY * WHOLE_EVERY
+    parts = [commit_path(folder, n) for n in range(max(0, first), before)]
+    parts = [p for p in parts if files(spark, f"{p}/_SUCCESS")]
+    if not parts:
+        return None
+    return spark.read.parquet(*parts).groupBy(cfg.key).agg(F.max("last").alias("last"))
+
+
+def gaps_after(rows: DataFrame, last: DataFrame | None, cfg: PipelineConfig = DEFAULT) -> DataFrame:
+    """Add ``seq_gap`` to the rows of a micro-batch that follow the flights' ``last`` samples."""
+    if last is None:
+        return sequence_gaps(rows, cfg)
+    last = last.select(F.col(cfg.key).alias("_key"), "last")
+    placed = rows.join(last, F.col(cfg.key) == F.col("_key"), "left").drop("_key")
+    stale = F.coalesce(F.struct(cfg.time_ms, cfg.seq) < F.col("last"), F.lit(False)) & key_fields_present(cfg)
+    placed = placed.withColumn("_stale", stale).drop("last")
+    late = placed.where("_stale").select(*rows.columns, F.lit(None).cast("long").alias("seq_gap"))
+    # all other columns are NULL, which puts a flight's last sample before any equal one
+    own = {cfg.key: F.col("_key"), cfg.time_ms: F.col("last")[cfg.time_ms], cfg.seq: F.col("last")[cfg.seq]}
+    carried = last.select(*[
+        own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+    ], F.lit(False).alias("_new"))
+    current = placed.where("not _stale").select(*rows.columns, F.lit(True).alias("_new"))
+    found = sequence_gaps(current.unionByName(carried), cfg).where("_new").drop("_new")
+    return found.unionByName(late)
+
+
+def refine_batch(
+    rows: DataFrame, number: int, path: str, state: str, source: str, cfg: PipelineConfig = DEFAULT, fmt: str | None = None
+) -> None:
+    """Write micro-batch ``number`` of bronze rows to the silver table at ``path``, and its flights' last samples to ``state``."""
+    spark = rows.sparkSession
+    gapped = gaps_after(rows, last_samples(spark, state, number, cfg), cfg)
+    silver = gapped.select(*rows.columns, epoch_ms_to_timestamp(cfg.time_ms).alias("ts"), "seq_gap", F.lit(source).alias("source"))
+    written = spark.read.schema(silver.schema).format(fmt or "parquet").load(write_commit(silver, path, number, fmt))
+    last = written.where(key_fields_present(cfg)).groupBy(cfg.key).agg(F.max(F.struct(cfg.time_ms, cfg.seq)).alias("last"))
+    if number % WHOLE_EVERY == 0 and (before := last_samples(spark, state, number, cfg)) is not None:
+        last = last.unionByName(before).groupBy(cfg.key).agg(F.max("last").alias("last"))
+    write_commit(last, state, number, "parquet")
+
+
+def silver_columns(bronze: DataFrame, cfg: PipelineConfig = DEFAULT) -> DataFrame:
+    """What the silver table of a bronze stream looks like (no rows are computed)."""
+    return bronze.select(
+        *bronze.columns, epoch_ms_to_timestamp(cfg.time_ms).alias("ts"), F.lit(None).cast("long").alias("seq_gap"),
+        F.lit("").alias("source"),
     )
+
+
+def read_silver(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """All rows of a silver table that a stream writes."""
+    return (spark.read.format(fmt) if fmt else spark.read).load(path).drop(COMMIT)

@@ -1,14 +1,21 @@
 """Streaming hops on small hand-built micro-batches: watermark, late rows, restarts, state."""
 
 import os
+import random
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from skytrace.operators.sequence import sequence_gaps
+from skytrace.operators.windows import quality_windows
 from skytrace.schema import gateway_sample_schema
 from skytrace.sources.readers import stream_files
+from skytrace.streaming import silver
+from skytrace.streaming.commits import commit_path, commits, drain_commits
 from skytrace.streaming.jobs import AVAILABLE_NOW, start_quality, start_silver
+from skytrace.streaming.silver import read_silver
 from skytrace.streaming.sinks import drain
 from tests.helpers import sample, samples_df
 
@@ -105,9 +112,106 @@ def test_whole_flow_from_landing_folder(spark, by_date):
     qs = start_flow(spark, "autoloader", sources, f"{work}/lake", f"{work}/chk", AVAILABLE_NOW,
                     shuffle_partitions=2, drain_each=True, summary_table=None, partition_by_date=by_date)
     assert set(qs) == {"bronze", "silver", "qc_windowed", "features", "qc_flight_summary"}
-    silver = spark.read.parquet(f"{work}/lake/silver")
-    assert silver.count() == 14 and {r.source for r in silver.select("source").collect()} == {"autoloader"}
+    refined = spark.read.parquet(f"{work}/lake/silver")
+    assert refined.count() == 14 and {r.source for r in refined.select("source").collect()} == {"autoloader"}
     qc = spark.read.parquet(f"{work}/lake/gold/qc_windowed").collect()
     assert sorted((r["count"], r.qc_score) for r in qc) == [(1, 60), (12, 100)]
     summary = spark.read.parquet(f"{work}/lake/gold/qc_flight_summary").collect()
     assert [(r.windows, r.qc_avg) for r in summary] == [(1, 100.0)]
+
+
+def _forget_commit(checkpoint, number):
+    """Leave the checkpoint as it is when a job ends before it notes a finished micro-batch."""
+    for name in (str(number), f".{number}.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+
+
+def _windows(df):
+    return sorted(
+        ((r.flight_id or "", r.ms, r["count"]) for r in df.select("flight_id", F.unix_millis("window_start").alias("ms"), "count").collect())
+    )
+
+
+def test_gaps_of_a_flight_with_a_third_of_all_rows(spark):
+    work = tempfile.mkdtemp()
+    inp, out, chk = f"{work}/in", f"{work}/silver", f"{work}/chk"
+    rng = random.Random(1)
+    rows = [sample(BASE_MS + 7 * i, i * rng.choice([1, 1, 2]), flight=["BIG", "A", "B", "BIG", None, "C"][i % 6]) for i in range(1500)]
+    rows[40] = rows[36]  # a copy in the same micro-batch
+    for k in range(5):
+        _feed(spark, inp, k, rng.sample(rows[300 * k : 300 * k + 300], 300))
+    drain(start_silver(_stream(spark, inp), out, chk, "kafka", AVAILABLE_NOW))
+    assert commits(spark, out) == list(range(5))
+    key = ["flight_id", "timestamp", "seq", "seq_gap"]
+    got = sorted(map(tuple, read_silver(spark, out).select(*key).collect()), key=repr)
+    assert got == sorted(map(tuple, sequence_gaps(samples_df(spark, rows)).select(*key).collect()), key=repr)
+
+
+def test_a_repeated_micro_batch_writes_nothing_twice(spark, monkeypatch):
+    monkeypatch.setattr(silver, "WHOLE_EVERY", 2)  # also over tables that hold all flights
+    work = tempfile.mkdtemp()
+    inp, out, chk = f"{work}/in", f"{work}/silver", f"{work}/chk"
+    for k in range(6):
+        _feed(spark, inp, k, [sample(BASE_MS + 100 * k + i, 10 * k + i, flight="AB"[k % 2]) for i in range(0, 9, 2)])
+        if k == 4:
+            drain(start_silver(_stream(spark, inp), out, chk, "kafka", AVAILABLE_NOW))
+            # as if the job had ended after writing, before its checkpoint took note; then also without the rows
+            _forget_commit(chk, 4)
+            before = read_silver(spark, out).count()
+            drain(start_silver(_stream(spark, inp), out, chk, "kafka", AVAILABLE_NOW))
+            assert read_silver(spark, out).count() == before
+            _forget_commit(chk, 4)
+            os.remove(f"{commit_path(out, 4)}/_SUCCESS")
+    drain(start_silver(_stream(spark, inp), out, chk, "kafka", AVAILABLE_NOW))
+    got = read_silver(spark, out).orderBy("timestamp").collect()
+    assert [r.seq_gap for r in got] == [None, 2, 2, 2, 2] * 2 + [12, 2, 2, 2, 2] * 4
+
+
+def test_backlog_of_ten_commits(spark):
+    work = tempfile.mkdtemp()
+    inp, out = f"{work}/in", f"{work}/silver"
+    # every commit spans 20 s, so a part of one would move the watermark past the rest
+    rows = [[sample(BASE_MS + 20_000 * k + 50 * i, 400 * k + i, flight=f"F{i % 3}") for i in range(400)] for k in range(10)]
+    for k, own in enumerate(rows):
+        _feed(spark, inp, k, own)
+    drain(start_silver(_stream(spark, inp), out, f"{work}/chk", "kafka", AVAILABLE_NOW))
+    assert len(commits(spark, out)) == 10
+    read = []
+
+    def start(part):
+        query = start_quality(part, f"{work}/gold", f"{work}/chk-gold", AVAILABLE_NOW, shuffle_partitions=2)
+        read.append(query)
+        return query
+
+    schema = read_silver(spark, out).schema
+    assert drain_commits(spark, out, schema, f"{work}/chk-gold", start, commits_per_batch=3) == 10
+    assert [max(p["numInputRows"] for p in q.recentProgress) for q in read] == [1200, 1200, 1200, 400]
+    final = F.unix_millis("window_end") <= BASE_MS + 200_000 - 50 - 2000
+    assert _windows(spark.read.parquet(f"{work}/gold")) == _windows(quality_windows(samples_df(spark, sum(rows, []))).where(final))
+    assert drain_commits(spark, out, schema, f"{work}/chk-gold", start) == 0
+
+
+def test_stops_in_mid_batch_lose_and_repeat_nothing(spark):
+    work = tempfile.mkdtemp()
+    inp, out, chk = f"{work}/in", f"{work}/gold", f"{work}/chk"
+    rows = [[sample(BASE_MS + 1000 * k + 10 * i, 100 * k + i) for i in range(100)] for k in range(12)]
+    for k, own in enumerate(rows):
+        _feed(spark, inp, k, own)
+    stopped = 0
+    for pause in (0.0, 0.1, 0.3):
+        query = start_quality(_stream(spark, inp), out, chk, {"processingTime": "0 seconds"}, shuffle_partitions=2)
+        while query.isActive and not query.status["isTriggerActive"]:
+            time.sleep(0.01)
+        time.sleep(pause)
+        stopped += query.status["isTriggerActive"]
+        query.stop()
+    assert stopped
+    drain(start_quality(_stream(spark, inp), out, chk, AVAILABLE_NOW, shuffle_partitions=2))
+    final = F.unix_millis("window_end") <= BASE_MS + 12_000 - 10 - 2000
+    expected = _windows(quality_windows(samples_df(spark, sum(rows, []))).where(final))
+    assert _windows(spark.read.parquet(out)) == expected
+    # as if the job had ended after the sink wrote, before the checkpoint took note
+    last = max(int(n) for n in os.listdir(f"{chk}/commits") if n.isdigit())
+    _forget_commit(chk, last)
+    drain(start_quality(_stream(spark, inp), out, chk, AVAILABLE_NOW, shuffle_partitions=2))
+    assert _windows(spark.read.parquet(out)) == expected
