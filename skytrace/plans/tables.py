@@ -12,7 +12,8 @@ re-points the catalog table at it.
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,33 @@ def compact(
     return dst
 
 
+def fragmented_dates(spark: SparkSession, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> dict[date, int]:
+    """Dates of a date-partitioned table that lie in more files than their rows need, each with the number needed.
+
+    Only the files' names and row counts are read."""
+    rows = spark.read.load(path).select("window_date", "_metadata.file_path")
+    per_file = rows.groupBy("window_date", "file_path").agg(F.count("*").alias("n"))
+    needed = F.ceil(F.sum("n") / rows_per_file).cast("int").alias("needed")
+    dates = per_file.groupBy("window_date").agg(F.count("*").alias("files"), needed).where("files > needed")
+    return {r["window_date"]: r["needed"] for r in dates.orderBy("window_date").collect()}  # at most one row per day
+
+
+def compact_dates(
+    spark: SparkSession, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE, key: str = "flight_id", order: str = "window_start"
+) -> list[date]:
+    """Compact a date-partitioned table in place, but only the dates that new small files have fragmented.
+
+    Rows stay the same and lie together by flight, in time order. A second run without new files
+    rewrites nothing. Returns the dates rewritten.
+    """
+    dates = fragmented_dates(spark, path, rows_per_file)
+    for day, needed in dates.items():
+        rows = spark.read.load(path).where(F.col("window_date") == F.lit(day)).withColumn("_row", F.monotonically_increasing_id())
+        placed = rows.repartitionByRange(needed, key, order, "_row").sortWithinPartitions(key, order).drop("_row")
+        _overwrite_dates(spark, path, placed, [day])
+    return list(dates)
+
+
 def is_stream_sink(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is the output folder of a stream: it holds a streaming file sink's
     ``_spark_metadata`` commit log, or folders of single commits."""
@@ -248,8 +276,6 @@ def _ms(ts: str | datetime | None) -> int | None:
     if isinstance(ts, str):
         ts = datetime.fromisoformat(ts.replace("Z", "+00:00"))
     if ts.tzinfo is None:
-        from datetime import timezone
-
         ts = ts.replace(tzinfo=timezone.utc)
     return int(ts.timestamp() * 1000)
 
@@ -262,8 +288,6 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def _iso(ms: int) -> str:
     """Epoch milliseconds as an ISO-8601 UTC timestamp (the form backfill ranges take)."""
-    from datetime import timezone
-
     return datetime.fromtimestamp(ms / 1000, tz=timezone.utc).isoformat()
 
 
@@ -277,6 +301,29 @@ def _window_in_range(col: str, start_ms: int | None, end_ms: int | None):
     return cond
 
 
+def _date_in_range(start_ms: int | None, end_ms: int | None):
+    """The partition filter that belongs to ``_window_in_range``: readers skip all other dates."""
+    cond = F.lit(True)
+    for ms, side in ((start_ms, "__ge__"), (end_ms, "__le__")):
+        if ms is not None:
+            cond = cond & getattr(F.col("window_date"), side)(F.lit(datetime.fromtimestamp(ms / 1000, tz=timezone.utc).date()))
+    return cond
+
+
+def _overwrite_dates(spark: SparkSession, path: str, rows: DataFrame, dates: Iterable[date]) -> None:
+    """Replace the table's partitions of the given dates by ``rows``, which may have been read from them.
+
+    The rows are materialised by ``checkpoint()`` first, cutting the lineage to the files being replaced.
+    """
+    _ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_date").save(path)
+    # a date without any row left gets no file above, so its old files are replaced here
+    filled = {r["window_date"] for r in rows.select("window_date").distinct().collect()}
+    for day in sorted(set(dates) - filled):
+        rows.drop("window_date").limit(0).write.mode("overwrite").save(f"{path}/window_date={day}")
+
+
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None where no folder or no data file is yet; other errors are raised."""
     try:
@@ -298,10 +345,9 @@ def backfill(
     """Recompute quality and feature windows whose start lies in ``[range_start, range_end)``
     from every silver row (late ones included) and replace exactly those windows in gold.
 
-    Only the dates the range touches are rewritten (dynamic partition overwrite); rows of
-    those dates outside the range are carried over unchanged. The carried rows are
-    materialised by ``checkpoint()`` first, cutting the lineage to the folder being
-    overwritten. Running it twice leaves the same tables. Returns the new quality rows.
+    Only the dates the range touches are read and rewritten (dynamic partition overwrite); rows of
+    those dates outside the range are carried over unchanged. Running it twice leaves the same tables.
+    Returns the new quality rows.
     """
     start_ms, end_ms = _ms(range_start), _ms(range_end)
     rows = silver
@@ -322,31 +368,67 @@ def backfill(
             continue
         new = recomputed.withColumn("window_date", utc_date("window_start"))
         old = _table_or_none(spark, path)
-        replaced: list = []  # dates with old windows in the range
+        replaced: list[date] = []  # dates with old windows in the range
         if old is not None:
+            old = old.filter(_date_in_range(start_ms, end_ms))
             in_range = _window_in_range("window_start", start_ms, end_ms)
             stale = old.filter(in_range).select("window_date").distinct()
             replaced = [r["window_date"] for r in stale.collect()]  # at most one row per day
             dates = new.select("window_date").unionByName(stale).distinct()
             kept = old.join(F.broadcast(dates), "window_date", "left_semi").filter(~in_range)
             new = new.unionByName(kept.select(*new.columns))
-        _ensure_checkpoint_dir(spark)
-        new = new.checkpoint()
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_date")
-            .save(path)
-        )
-        # a date without any window left gets no rows above, so its old files are replaced here
-        filled = {r["window_date"] for r in new.select("window_date").distinct().collect()}
-        for date in sorted(set(replaced) - filled):
-            new.drop("window_date").limit(0).write.mode("overwrite").save(f"{path}/window_date={date}")
+        _overwrite_dates(spark, path, new, replaced)
     return spark.read.load(gold["qc_windowed"]).filter(
-        _window_in_range("window_start", start_ms, end_ms)
+        _date_in_range(start_ms, end_ms) & _window_in_range("window_start", start_ms, end_ms)
     ).drop("window_date")
 
 
+def repair_late_windows(
+    spark: SparkSession,
+    silver: DataFrame,
+    gold: dict[str, str],
+    arrived_from: datetime | None = None,
+    arrived_until: datetime | None = None,
+    cfg: PipelineConfig = DEFAULT,
+) -> DataFrame:
+    """Recompute only the windows that late samples belong to, and leave all others as they are.
+
+    A stream drops samples that arrive after their window is final. This finds the windows of such samples that
+    arrived in ``[arrived_from, arrived_until)``, recomputes them from every silver row, and replaces them in gold.
+    Dates without any such window keep their files. Running it again changes nothing. Returns the
+    windows touched: ``flight_id``, ``window_start`` and ``window_date``.
+    """
+    late = late_rows(silver, cfg).where("is_late")
+    if arrived_from is not None:
+        late = late.where(F.col("arrived_at") >= F.lit(arrived_from))
+    if arrived_until is not None:
+        late = late.where(F.col("arrived_at") < F.lit(arrived_until))
+    _ensure_checkpoint_dir(spark)
+    start = F.timestamp_millis("_window_start_ms")
+    touched = late.select(F.col(cfg.key).alias("flight_id"), start.alias("window_start")).distinct()
+    touched = touched.withColumn("window_date", utc_date("window_start")).checkpoint()
+    first, last = touched.agg(F.min(F.unix_millis("window_start")), F.max(F.unix_millis("window_start"))).first()
+    if first is None:
+        return touched
+    dates = [r["window_date"] for r in touched.select("window_date").distinct().collect()]  # one row per day
+
+    def of_touched(rows: DataFrame, flight: str, window_start, how: str) -> DataFrame:
+        own = touched.select(F.col("flight_id").alias("_flight"), F.col("window_start").alias("_start"))
+        return rows.join(own, rows[flight].eqNullSafe(F.col("_flight")) & (window_start == F.col("_start")), how)
+
+    t = F.col(cfg.time_ms)
+    near = silver.where((t >= first) & (t < last + cfg.sample_window_ms))
+    rows = of_touched(near, cfg.key, F.timestamp_millis(t - F.pmod(t, F.lit(cfg.sample_window_ms))), "left_semi")
+    for name, windows in (("qc_windowed", quality_windows(rows, cfg)), ("features", feature_windows(rows, cfg))):
+        new = windows.withColumn("window_date", utc_date("window_start"))
+        old = _table_or_none(spark, gold[name])
+        if old is not None:
+            old = old.where(F.col("window_date").isin(dates))
+            new = new.unionByName(of_touched(old, "flight_id", F.col("window_start"), "left_anti").select(*new.columns))
+        _overwrite_dates(spark, gold[name], new, dates)
+    return touched
+
+
 def batch_backfill_range(
     spark: SparkSession,
     base: str,

@@ -1,8 +1,8 @@
 """Streaming silver refinement: sequence gaps carried across micro-batches.
 
-``lag`` is not available on a stream, so each micro-batch is refined as a batch: each flight's last
-sample so far joins it as one more row, and gaps are found in chunks of event time, as in the batch job.
-So no task holds a whole flight, however many of the rows it has.
+``lag`` is not available on a stream, so each micro-batch is refined as a batch: gaps are found in chunks
+of event time, as in the batch job, and a flight's first row follows its last sample so far. So no task
+holds a whole flight, however many of the rows it has.
 
 The last samples are kept beside the query's checkpoint, one small table per micro-batch with the last
 sample of each flight in it. What a flight's last sample was before a micro-batch is the latest one in the
@@ -14,12 +14,14 @@ NULL gap and no row follows it. So do rows missing event time, sequence or fligh
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
 from skytrace.functions.columns import epoch_ms_to_timestamp
-from skytrace.operators.sequence import key_fields_present, sequence_gaps
+from skytrace.operators.sequence import key_fields_present, previous_sample, sequence_gaps
 from skytrace.plans.layout import files
 from skytrace.streaming.commits import COMMIT, commit_path, write_commit
 
@@ -41,19 +43,13 @@ def gaps_after(rows: DataFrame, last: DataFrame | None, cfg: PipelineConfig = DE
     """Add ``seq_gap`` to the rows of a micro-batch that follow the flights' ``last`` samples."""
     if last is None:
         return sequence_gaps(rows, cfg)
-    last = last.select(F.col(cfg.key).alias("_key"), "last")
-    placed = rows.join(last, F.col(cfg.key) == F.col("_key"), "left").drop("_key")
-    stale = F.coalesce(F.struct(cfg.time_ms, cfg.seq) < F.col("last"), F.lit(False)) & key_fields_present(cfg)
-    placed = placed.withColumn("_stale", stale).drop("last")
-    late = placed.where("_stale").select(*rows.columns, F.lit(None).cast("long").alias("seq_gap"))
-    # all other columns are NULL, which puts a flight's last sample before any equal one
-    own = {cfg.key: F.col("_key"), cfg.time_ms: F.col("last")[cfg.time_ms], cfg.seq: F.col("last")[cfg.seq]}
-    carried = last.select(*[
-        own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in rows.schema.fields
-    ], F.lit(False).alias("_new"))
-    current = placed.where("not _stale").select(*rows.columns, F.lit(True).alias("_new"))
-    found = sequence_gaps(current.unionByName(carried), cfg).where("_new").drop("_new")
-    return found.unionByName(late)
+    placed = rows.join(last.select(F.col(cfg.key).alias("_key"), "last"), F.col(cfg.key) == F.col("_key"), "left")
+    stale = F.coalesce(F.struct(cfg.time_ms, cfg.seq) < F.col("last"), F.lit(False))
+    # a row without a time has no place in the order
+    placed = placed.select(*rows.columns, F.when(~stale, F.col(cfg.time_ms)).alias("_time"), F.col("last")[cfg.seq].alias("_last_seq"))
+    before = previous_sample(placed, replace(cfg, time_ms="_time"))
+    gap = F.try_subtract(F.col(cfg.seq), F.coalesce("_prev_seq", "_last_seq"))
+    return before.select(*rows.columns, F.when(F.col("_time").isNotNull(), gap).alias("seq_gap"))
 
 
 def refine_batch(

@@ -48,6 +48,8 @@ def test_backfill_replaces_range_only_and_is_repeatable(spark, sf001):
     in_range = F.unix_millis("window_start").between(lo + 3_600_000, lo + 5 * 3_600_000 - 1)
     expect = quality_windows(samples).filter(in_range)
     assert _multiset(first) == _multiset(expect)
+    # only the range's dates are read
+    assert "PartitionFilters: [isnotnull(window_date" in first._jdf.queryExecution().executedPlan().toString()
     after = spark.read.parquet(gold["qc_windowed"]).drop("window_date")
     assert _multiset(after.filter(~in_range)) == _multiset(before.filter(~in_range))
     again = tables.backfill(spark, samples, {**gold, "features": f"{work}/f2"}, start, end)
@@ -150,3 +152,53 @@ def test_job_graph_output_equals_scored_windows(spark, sf0001):
     assert _multiset(got, 9) == _multiset(quality_windows(load(spark, sf0001, SAMPLES)), 9)
     corr = spark.read.parquet(f"{work}/gold/emi_perf_corr")
     assert corr.count() == got.select("flight_id").distinct().count()
+
+
+def _gold_files(spark, path):
+    rows = spark.read.load(path).select("window_date", "_metadata.file_path", "_metadata.file_modification_time").distinct()
+    return {(str(r[0]), r[1], r[2]) for r in rows.collect()}
+
+
+def test_only_windows_with_late_samples_are_repaired(spark):
+    from skytrace.operators.arrival import late_rows
+    from skytrace.operators.windows import feature_windows
+    from tests.helpers import T0, sample, samples_df
+
+    day, work = 86_400_000, tempfile.mkdtemp()
+    rows = [sample(T0 + d * day + 40 * i, 1000 * d + i, flight="AB"[i % 2]) for d in range(3) for i in range(300)]
+    late = [sample(T0 + day + 2000 + 30 * i, 5000 + i, flight=f, arrived_ms=T0 + day + 9000) for i in range(5) for f in ("A", "NEW", None)]
+    samples = samples_df(spark, rows + late)
+    seen = late_rows(samples).where("not is_late")
+    gold = {"qc_windowed": f"{work}/qc", "features": f"{work}/features"}
+    tables.write_gold(quality_windows(seen), gold["qc_windowed"])
+    tables.write_gold(feature_windows(seen), gold["features"])
+    before = _gold_files(spark, gold["qc_windowed"])
+    touched = tables.repair_late_windows(spark, samples, gold)
+    assert {r.flight_id for r in touched.collect()} == {"A", "NEW", None} and touched.count() == 6
+    assert _multiset(spark.read.load(gold["qc_windowed"]).drop("window_date"), 9) == _multiset(quality_windows(samples), 9)
+    assert _multiset(spark.read.load(gold["features"]).drop("window_date"), 9) == _multiset(feature_windows(samples), 9)
+    after = _gold_files(spark, gold["qc_windowed"])
+    assert {f for f in before if f[0] != "2026-03-03"} == {f for f in after if f[0] != "2026-03-03"}
+    assert not before & {f for f in after if f[0] == "2026-03-03"}
+    from datetime import datetime, timezone
+
+    nothing = tables.repair_late_windows(spark, samples, gold, arrived_from=datetime(2027, 1, 1, tzinfo=timezone.utc))
+    assert nothing.count() == 0 and _gold_files(spark, gold["qc_windowed"]) == after
+
+
+def test_compaction_rewrites_fragmented_dates_only(spark):
+    from tests.helpers import T0, sample, samples_df
+
+    path = f"{tempfile.mkdtemp()}/qc"
+    windows = quality_windows(samples_df(spark, [sample(T0 + d * 86_400_000 + 100 * i, i, flight="ABC"[i % 3]) for d in range(2) for i in range(90)]))
+    tables.write_gold(windows.repartition(6), path)
+    assert [str(d) for d in tables.compact_dates(spark, path, rows_per_file=50)] == ["2026-03-02", "2026-03-03"]
+    assert _multiset(spark.read.load(path).drop("window_date")) == _multiset(windows)
+    files = _gold_files(spark, path)
+    assert len(files) == 4
+    assert tables.compact_dates(spark, path, rows_per_file=50) == [] and _gold_files(spark, path) == files
+    more = quality_windows(samples_df(spark, [sample(T0 + 86_400_000 + 50_000, 999)]))
+    tables.write_gold(more, path, mode="append")
+    assert [str(d) for d in tables.compact_dates(spark, path, rows_per_file=50)] == ["2026-03-03"]
+    assert {f for f in files if f[0] == "2026-03-02"} <= _gold_files(spark, path)
+    assert _multiset(spark.read.load(path).drop("window_date")) == _multiset(windows.unionAll(more))
