@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.plans import episodes, features, forecast, ingest, publish, quality, rebuild, streams, tables
+from skytrace.plans import episodes, features, forecast, history, ingest, publish, quality, rebuild, streams, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,6 +38,8 @@ JOBS: dict[str, Job] = {
     "emi_episodes": episodes.emi_episodes,
     "emi_instability_forecast": forecast.emi_instability_forecast,
     "rig_run_summary": episodes.rig_run_summary,
+    "jitter_percentiles": history.jitter_percentiles,
+    "sensor_drift": history.sensor_drift,
     # silver and ingest health
     "bronze_to_silver": publish.silver,
     "silver_validation": publish.validated_silver,
