@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 #: Length of the q-grams: one machine word.
 Q = 8
-#: Shorter passages can't tell a leak from ordinary text.
-MIN_CHARS = 40
+#: Shorter passages must stand in a text word for word, without any edit.
+MIN_EDITED = 40
 #: Bytes of benchmark text searched for in one pass over the documents.
 BLOCK = 4 << 20
 #: Bytes of document text scanned at a time.
-SCAN = 4 << 20
+SCAN = 1 << 20
+#: Pairs of equal q-grams, and cells of alignments, that are held at a time.
+PAIRS = 1 << 23
+CELLS = 1 << 20
 MARKS = 1 << 22
 
 
 class Passages(NamedTuple):
     ids: pa.Array
-    texts: list[bytes]
+    texts: list[bytes]  # short ones with a space on both sides, so that they begin and end with a word
     budget: np.ndarray  # edits allowed
     needed: np.ndarray  # q-grams still shared after so many edits
     grams: np.ndarray  # of all passages, sorted; with the passage and place of each
@@ -56,8 +59,11 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 
 def index_passages(ids: pa.Array, texts: list[bytes], max_edits: float) -> Passages:
+    may_differ = np.array([len(t) >= MIN_EDITED for t in texts])
+    texts = [t if long else b" " + t + b" " for t, long in zip(texts, may_differ)]
     lengths = np.array([len(t) for t in texts])
-    budget = (lengths * max_edits).astype(np.int64)
+    # no more edits than leave one q-gram intact
+    budget = np.where(may_differ, np.minimum((lengths * max_edits).astype(np.int64), (lengths - Q) // Q), 0)
     grams = [_grams(t) for t in texts]
     every = np.concatenate(grams)
     order = np.argsort(every, kind="stable")
@@ -69,21 +75,44 @@ def index_passages(ids: pa.Array, texts: list[bytes], max_edits: float) -> Passa
     return Passages(ids, texts, budget, needed, every[order], passage[order], place[order], marks)
 
 
-def edits_within(passage: bytes, region: bytes, budget: int) -> int | None:
-    """Fewest edits that turn the passage into a part of the (longer) region; None beyond the budget."""
-    if passage in region:
-        return 0
-    text = np.frombuffer(region, np.uint8)
-    # One cell for each diagonal of the region; a letter of the passage moves all of them on by one.
-    width = len(region) - len(passage) + 1
-    costs, steps = np.zeros(width, np.int64), np.arange(width)
-    for i, letter in enumerate(passage):
-        missing = np.append(costs[1:] + 1, budget + 1)
-        costs = np.minimum(costs + (text[i : i + width] != letter), missing)
-        costs = np.minimum.accumulate(costs - steps) + steps  # letters that only the text has
-        if costs.min() > budget:
-            return None
-    return int(costs.min())
+def fewest_edits(passages: list[bytes], regions: list[bytes], budget: np.ndarray) -> np.ndarray:
+    """For each passage, the fewest edits that turn it into a part of its region; -1 beyond its budget.
+
+    All are aligned together, letter by letter. A region is longer than its passage by a few letters.
+    """
+    edits = np.full(len(passages), -1)
+    rows = np.argsort([len(p) for p in passages])
+    lengths = np.array([len(p) for p in passages])[rows]
+    widths = np.array([len(r) for r in regions])[rows] - lengths + 1
+    budget = budget[rows]
+    wide, longest = int(widths.max()), int(lengths.max())
+    letters = np.array([passages[r].ljust(longest, b"\0") for r in rows], f"S{longest}").view(np.uint8).reshape(len(rows), -1)
+    texts = np.zeros((len(rows), longest + wide), np.uint8)
+    for k, r in enumerate(rows):
+        texts[k, : len(regions[r])] = np.frombuffer(regions[r], np.uint8)
+    # One cell for each diagonal of a region; a letter of the passage moves all of them on by one.
+    steps = np.arange(wide)
+    never = longest + wide
+    outside = steps >= widths[:, None]
+    costs = np.where(outside, never, 0)
+    for i in range(longest):
+        missing = np.full_like(costs, never)
+        missing[:, :-1] = costs[:, 1:] + 1
+        costs = np.minimum(costs + (texts[:, i : i + wide] != letters[:, i : i + 1]), missing)
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps  # letters that only the text has
+        costs[outside] = never
+        if i % 16 == 15 or i + 1 == lengths[0]:
+            least = costs.min(axis=1)
+            done = lengths == i + 1
+            found = done & (least <= budget)
+            edits[rows[found]] = least[found]
+            stay = ~done & (least <= budget)
+            if not stay.any():
+                break
+            rows, lengths, budget, letters, texts, costs, outside = (
+                x[stay] for x in (rows, lengths, budget, letters, texts, costs, outside)
+            )
+    return edits
 
 
 def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, int, int]]:
@@ -96,6 +125,19 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
     at, first, times = at[times > 0], first[times > 0], times[times > 0]
     if not len(at):
         return
+    if times.sum() > PAIRS:
+        # Many passages share some wording that these texts repeat: take the texts in smaller parts.
+        overlap = 2 * max(map(len, known.texts))
+        if len(texts) > 1:
+            half = len(texts) // 2
+            yield from find_passages(texts[:half], known)
+            yield from ((half + owner, *found) for owner, *found in find_passages(texts[half:], known))
+            return
+        if len(texts[0]) > 4 * overlap:
+            half = len(texts[0]) // 2
+            for part in (texts[0][: half + overlap], texts[0][half:]):
+                yield from find_passages([part], known)
+            return
     entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
     at, passage = np.repeat(at, times), known.passage[entry]
     owner = np.searchsorted(starts, at, "right") - 1
@@ -110,21 +152,36 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
     joined[next_to] += shared[next_to + 1]
     pair, band = np.divmod(bands, span)
     owner, passage = np.divmod(pair, len(known.texts))
+    near: list[tuple[int, int, bytes, bytes]] = []
+    size = 0
+
+    def aligned() -> Iterator[tuple[int, int, int]]:
+        edits = fewest_edits([x[2] for x in near], [x[3] for x in near], known.budget[[x[1] for x in near]])
+        yield from ((x[0], x[1], int(n)) for x, n in zip(near, edits) if n >= 0)
+
     for k in np.flatnonzero(joined >= known.needed[passage]):
         text, wanted, budget = texts[owner[k]], known.texts[passage[k]], int(known.budget[passage[k]])
         begin = int(band[k]) * (budget + 1) - longest - budget
         end = begin + len(wanted) + 4 * budget + 2
-        region = bytes(max(0, -begin)) + text[max(0, begin) : max(0, end)]
-        edits = edits_within(wanted, region.ljust(end - begin, b"\0"), budget)
-        if edits is not None:
-            yield int(owner[k]), int(passage[k]), edits
+        region = (bytes(max(0, -begin)) + text[max(0, begin) : max(0, end)]).ljust(end - begin, b"\0")
+        if wanted in region:
+            yield int(owner[k]), int(passage[k]), 0
+        elif budget:
+            near.append((int(owner[k]), int(passage[k]), wanted, region))
+            size += len(region)
+            if size >= CELLS:
+                yield from aligned()
+                near.clear()
+                size = 0
+    if near:
+        yield from aligned()
 
 
 def _blocks(benchmark: DataFrame, id_type: pa.DataType) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """The benchmark's usable passages, in blocks of bounded size."""
     ids, texts, size = [], [], 0
     for item, text in benchmark.toLocalIterator():
-        if len(text := normalise((text or "").encode())) >= MIN_CHARS:
+        if len(text := normalise((text or "").encode())) + 2 >= Q:
             ids.append(item)
             texts.append(text)
             size += len(text)
@@ -150,7 +207,8 @@ def find_leaks(
     ``edits`` is the smallest number found. The benchmark is taken in blocks of bounded size, each sent to
     all tasks and searched for in all documents.
 
-    Null texts, and passages under ``MIN_CHARS`` letters, match nothing. Repeated documents or items
+    Passages under ``MIN_EDITED`` letters must stand there as whole words, without an edit. Null texts, and
+    passages under six letters, which occur in ordinary text, match nothing. Repeated documents or items
     give one row per pair of ids. An empty benchmark gives an empty result.
     """
     passages = benchmark.select(item_id, item_text)
@@ -166,7 +224,7 @@ def find_leaks(
             for batch in batches:
                 held, rows, size = [], [], 0
                 for row, text in enumerate(batch["text"]):
-                    text = normalise(text.as_py() or b"")
+                    text = b" " + normalise(text.as_py() or b"") + b" "
                     # very long texts are cut into overlapping pieces
                     for at in range(0, len(text), SCAN):
                         held.append(text[at : at + SCAN + overlap])

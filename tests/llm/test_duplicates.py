@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skytrace.llm import linking, simhash, substrings
-from skytrace.llm.leaks import find_leaks
+from skytrace.llm import leaks, linking, simhash, substrings
+from skytrace.llm.leaks import fewest_edits, find_leaks, find_passages, index_passages
 from skytrace.llm.simhash import fingerprint, near_codes, near_duplicates
 from skytrace.llm.substrings import remove_repeats
 from skytrace.llm.vectors import linked_vectors
@@ -131,11 +131,54 @@ def test_benchmark_leaks(spark):
     changed = "".join(rng.choice("klmno") if i % 5 == 0 else c for i, c in enumerate(items[2]))
     docs = [
         (0, make(50) + " " + items[0].upper().replace(" ", "\n ") + make(9)), (1, make(20) + edited + make(20)),
-        (2, changed), (3, make(200)), (4, None), (5, items[3]), (6, ""), (5, items[3]), (7, items[4][: len(items[4]) // 2]),
+        (2, changed), (3, make(200) + " a very short item of text"), (4, None), (5, items[3]), (6, ""), (5, items[3]), (7, items[4][: len(items[4]) // 2]),
     ]
     df = spark.createDataFrame(docs, "doc_id long, text string")
-    bench = spark.createDataFrame([*enumerate(items), (90, None), (91, "short")], "item_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (90, None), (91, "short"), (92, "Very short  ITEM"), (93, "ery short item o")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.edits for r in find_leaks(df, bench).collect()}
-    assert set(got) == {(0, 0), (1, 1), (5, 3)}
+    assert set(got) == {(0, 0), (1, 1), (5, 3), (3, 92)} and got[3, 92] == 0
     assert got[0, 0] == got[5, 3] == 0 and got[1, 1] == 5
     assert find_leaks(df, bench.limit(0)).count() == find_leaks(df.limit(0), bench).count() == 0
+
+
+def plain_edits(passage, region):
+    costs = [0] * (len(region) + 1)
+    for i, letter in enumerate(passage, 1):
+        row = [i]
+        for j, other in enumerate(region, 1):
+            row.append(min(costs[j - 1] + (letter != other), costs[j] + 1, row[-1] + 1))
+        costs = row
+    return min(costs)
+
+
+def test_edits_of_many_passages_at_once():
+    rng = random.Random(9)
+    passages, regions, budget = [], [], []
+    for _ in range(150):
+        text = bytes(rng.choices(b"abc ", k=rng.randint(42, 90)))
+        changed = bytearray(text)
+        for _ in range(rng.randint(0, 12)):
+            at = rng.randrange(len(changed))
+            changed[at : at + rng.randint(0, 1)] = rng.choice([b"", b"a", b"x"])
+        allowed = len(text) // 10
+        before = bytes(rng.choices(b"abc ", k=rng.randint(0, 2 * allowed)))
+        region = (before + bytes(changed)).ljust(len(text) + 4 * allowed + 2, b"\0")[: len(text) + 4 * allowed + 2]
+        passages.append(text)
+        regions.append(region)
+        budget.append(allowed)
+    got = fewest_edits(passages, regions, np.array(budget))
+    expected = [plain_edits(p, r) for p, r in zip(passages, regions)]
+    assert got.tolist() == [e if e <= b else -1 for e, b in zip(expected, budget)]
+    assert -1 in got and (got > 0).any()
+
+
+def test_many_passages_with_a_common_first_sentence(monkeypatch):
+    rng = random.Random(4)
+    make = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(n)).encode()
+    first = make(12)
+    items = [first + b" " + make(12) for _ in range(1000)]
+    text = b" " + b" ".join([first] * 9 + [items[5], make(30), items[700].replace(b"a", b"", 2)]) + b" "
+    known = index_passages(None, items, 0.1)
+    assert {f[:2] for f in find_passages([make(9), text], known)} == {(1, 5), (1, 700)}
+    monkeypatch.setattr(leaks, "PAIRS", 1 << 12)
+    assert {f[:2] for f in find_passages([make(9), text * 3], known)} == {(1, 5), (1, 700)}
