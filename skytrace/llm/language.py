@@ -44,7 +44,7 @@ class Grams(NamedTuple):
     grams: np.ndarray
 
 
-def _blocks(texts: list[bytes]) -> Iterator[Grams]:
+def _blocks(texts: Iterable[bytes]) -> Iterator[Grams]:
     """The 4-byte grams of the texts, about ``BLOCK`` at a time. Each text counts as standing between
     two spaces on both sides. Grams that lie in no text are ``SPACES``."""
     rows: list[int] = []
@@ -144,9 +144,10 @@ def identify_languages(docs: DataFrame, known: LanguageFilter, id_col: str = "do
     def predicted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, slots, chance = shared.value
         for batch in batches:
-            texts = [t.as_py() or b"" for t in batch.column(batch.num_columns - 1)]
-            n, found = np.zeros(len(texts), np.int64), np.zeros((len(languages), len(texts)), np.int64)
-            for rows, starts, grams in _blocks(texts):
+            column = batch.column(text_at).cast(pa.binary())
+            texts = lambda: (t.as_py() or b"" for t in column)  # one at a time
+            n, found = np.zeros(len(batch), np.int64), np.zeros((len(languages), len(batch)), np.int64)
+            for rows, starts, grams in _blocks(texts()):
                 known_gram = grams != SPACES
                 np.add.at(n, rows, np.add.reduceat(known_gram.astype(np.int64), starts))
                 first, second = _slots(grams)
@@ -157,16 +158,17 @@ def identify_languages(docs: DataFrame, known: LanguageFilter, id_col: str = "do
                     np.add.at(found[k], rows, np.add.reduceat(has, starts))
             shares = found / np.maximum(n, 1)
             shares = np.clip((shares - chance[:, None]) / (1 - chance[:, None]), 0, 1)
-            best = shares.argmax(axis=0) if languages else np.zeros(len(texts), int)
-            sure = [bool(languages) and _has_letter(text) for text in texts]
+            best = shares.argmax(axis=0) if languages else np.zeros(len(batch), int)
+            sure = [bool(languages) and _has_letter(text) for text in texts()]
             answers = [languages[k] if ok else UNDETERMINED for k, ok in zip(best, sure)]
             scores = [float(shares[k, j]) if ok else 0.0 for j, (k, ok) in enumerate(zip(best, sure))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(answers, pa.string()), pa.array(scores, pa.float64())], names=out.names
+                [*batch.columns, pa.array(answers, pa.string()), pa.array(scores, pa.float64())], names=out.names
             )
 
     kept = docs.drop("lang_pred", "score")
     from pyspark.sql.types import DoubleType, StringType, StructType
 
     out = StructType([*kept.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType())
-    return kept.withColumn("_letters", F.col(text_col).cast("binary")).mapInArrow(predicted, out)
+    text_at = kept.columns.index(text_col)
+    return kept.mapInArrow(predicted, out)
