@@ -71,5 +71,5 @@ def dedup_lines(
         "_row.*",
         F.array_join(F.when(F.col("_drop").isNull(), F.col("_lines")).otherwise(kept), "\n").alias(text_col),
         F.size("_lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")).cast("long").alias("n_dropped"),
     )

@@ -25,7 +25,8 @@ from skytrace.llm.vectors import linked_vectors
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter a mixture in which sources weigh 1, 2, 3 in turn."""
-    return mix_sources(read(spark, folder, "documents"))
+    mixed = mix_sources(read(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
