@@ -83,28 +83,30 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
     return rank
 
 
-def link_codes(codes: np.ndarray, max_bits: int, root: np.ndarray) -> None:
-    """Merge in ``root`` all codes, given in Gray order, that differ in at most ``max_bits`` bits."""
+def link_codes(codes: np.ndarray, bucket: np.ndarray, max_bits: int, root: np.ndarray) -> None:
+    """Merge in ``root`` all codes of one bucket that differ in at most ``max_bits`` bits.
+
+    Rows come ordered by bucket, and by Gray rank within it. All buckets share one tree: a pair of nodes is
+    left out where no bucket reaches into both, or where their patterns differ in too many bits.
+    """
     n = len(codes)
     leaves = -(-n // LEAF)
-    padded = np.concatenate((codes, np.repeat(codes[-1:], leaves * LEAF - n))).reshape(leaves, LEAF)
-    levels = [(np.bitwise_and.reduce(padded, axis=1), np.bitwise_and.reduce(~padded, axis=1))]
+    padded, owner = (np.pad(x, (0, leaves * LEAF - n), "edge").reshape(leaves, LEAF) for x in (codes, bucket))
+    levels = [(np.bitwise_and.reduce(padded, axis=1), np.bitwise_and.reduce(~padded, axis=1), owner[:, 0], owner[:, -1])]
     while len(levels[-1][0]) > 1:
-        levels.append(tuple(
-            np.bitwise_and.reduce(np.concatenate((x, x[-1:] if len(x) % 2 else x[:0])).reshape(-1, 2), axis=1)
-            for x in levels[-1]
-        ))
+        pairs = [np.pad(x, (0, len(x) % 2), "edge").reshape(-1, 2) for x in levels[-1]]
+        levels.append((*(np.bitwise_and.reduce(x, axis=1) for x in pairs[:2]), pairs[2][:, 0], pairs[3][:, 1]))
     a = b = np.zeros(1, np.int64)
-    for ones, zeros in levels[-2::-1]:
+    for ones, zeros, first, last in levels[-2::-1]:
         a, b = (np.concatenate([2 * x + i for i in add]) for x, add in ((a, (0, 0, 1, 1)), (b, (0, 1, 0, 1))))
         near = (a <= b) & (b < len(ones))
         a, b = a[near], b[near]
-        least = np.bitwise_count((ones[a] & zeros[b]) | (zeros[a] & ones[b]))
-        a, b = a[least <= max_bits], b[least <= max_bits]
+        near = (last[a] >= first[b]) & (np.bitwise_count((ones[a] & zeros[b]) | (zeros[a] & ones[b])) <= max_bits)
+        a, b = a[near], b[near]
     for i in range(0, len(a), 4096):
         pair_a, pair_b = a[i : i + 4096], b[i : i + 4096]
-        far = np.bitwise_count(padded[pair_a][:, :, None] ^ padded[pair_b][:, None, :])
-        k, x, y = np.nonzero(far <= max_bits)
+        near = np.bitwise_count(padded[pair_a][:, :, None] ^ padded[pair_b][:, None, :]) <= max_bits
+        k, x, y = np.nonzero(near & (owner[pair_a][:, :, None] == owner[pair_b][:, None, :]))
         merge(root, np.minimum(pair_a[k] * LEAF + x, n - 1), np.minimum(pair_b[k] * LEAF + y, n - 1))
 
 
@@ -112,7 +114,7 @@ def near_codes(codes: DataFrame, max_bits: int, max_bucket: int = MAX_BUCKET) ->
     """Links (``a``, ``b``) that connect all distinct ``bits`` at most ``max_bits`` apart.
 
     The 64 bits are cut into ``max_bits`` + 2 blocks. Codes that near agree in two blocks at least, so
-    those that share two blocks form the upper nodes of the index, and each is searched in Gray order.
+    those that share two blocks form the upper nodes of the index; below them, Gray order decides.
     """
     cuts = [round(i * 64 / (max_bits + 2)) for i in range(max_bits + 3)]
     blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
@@ -129,20 +131,7 @@ def near_codes(codes: DataFrame, max_bits: int, max_bucket: int = MAX_BUCKET) ->
             bucket = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             order = np.lexsort((gray_rank(bits), bucket))
             bits, root = bits[order], np.arange(len(bits))
-            small = np.diff(starts) <= 2 * LEAF
-            in_small = np.repeat(small, np.diff(starts))
-            for step in range(1, 2 * LEAF):
-                near = (bucket[step:] == bucket[:-step]) & in_small[step:]
-                if not near.any():
-                    break
-                at = np.flatnonzero(near)
-                at = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= max_bits]
-                merge(root, at, at + step)
-            for k in np.flatnonzero(~small):
-                part = slice(starts[k], starts[k + 1])
-                own = np.arange(starts[k + 1] - starts[k])
-                link_codes(bits[part], max_bits, own)
-                root[part] = own + starts[k]
+            link_codes(bits, bucket, max_bits, root)
             moved = np.flatnonzero(root != np.arange(len(root)))
             a, b = bits[moved].view(np.int64), bits[root[moved]].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])

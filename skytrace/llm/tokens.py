@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -17,6 +18,7 @@ OVERLAP = 1 << 9
 AGREE = 4
 #: Words whose token counts a Python worker remembers; it starts afresh when they are full.
 MAX_WORDS = 400_000
+SPACE = re.compile(r"\s")
 
 Encode = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
@@ -62,24 +64,32 @@ def _splice(text: str, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np
     return None
 
 
+def _chunk_end(text: str, at_least: int, overlap: int) -> int:
+    """Where a chunk ends: half an overlap behind white space, so that the next one can be joined there."""
+    space = SPACE.search(text, at_least - overlap // 2)
+    return min(space.end() + overlap // 2, len(text)) if space else len(text)
+
+
 def count_in_chunks(text: str, encode: Encode, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     """Number of tokens of the whole text, encoded in overlapping chunks.
 
-    Neighbouring chunks are joined where both give the same tokens. Where they don't align, the overlap
-    is widened, and in the end the first chunk is made longer.
+    Neighbouring chunks are joined behind white space, where both give the same tokens. Where they don't
+    align, the overlap is widened, and in the end the first chunk is made twice as long. A stretch without
+    white space is encoded in one piece, so the work stays in proportion to the text.
     """
     total = counted = begin = 0
-    end = min(chunk, len(text))
+    end = _chunk_end(text, chunk, overlap)
     ids, at = encode(text[:end])
     while end < len(text):
         wide, joint = overlap, None
-        while joint is None and end - wide > counted:
-            start, stop = end - wide, min(end - wide + chunk, len(text))
+        while joint is None and wide <= max(overlap, chunk // 2) and end - wide > counted:
+            start = end - wide
+            stop = _chunk_end(text, start + chunk, overlap)
             more, places = encode(text[start:stop])
             joint = _splice(text, (ids, at), (more, places + start), counted) if stop > end else None
             wide *= 2
         if joint is None:
-            end = min(end + chunk, len(text))
+            end = _chunk_end(text, begin + 2 * (end - begin), overlap)
             ids, at = encode(text[begin:end])
             at = at + begin
             continue

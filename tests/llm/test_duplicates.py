@@ -54,6 +54,33 @@ def test_fingerprint_of_a_text_in_blocks(monkeypatch):
     assert fingerprint(b"One  two", 4) == fingerprint(b"one two", 4) != 0
 
 
+def test_fingerprints_equal_a_plain_count_of_bits():
+    import re
+
+    import xxhash
+
+    rng = random.Random(11)
+    for n in (0, 1, 3, 4, 5, 60, 400):
+        text = "".join(rng.choice(["Ab", "c\u00c9", "x", "7,"]) + rng.choice([" ", "\n\t", "\u00a0 "]) for _ in range(n))
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert fingerprint(text.encode(), 4) == expected
+
+
+def test_one_tree_links_within_buckets_only():
+    rng = np.random.default_rng(2)
+    for n in (1, 15, 17, 900):
+        bucket = np.sort(rng.integers(0, max(1, n // 7), n))
+        codes = rng.integers(0, 2**64, 9, np.uint64)[rng.integers(0, 9, n)] ^ (np.uint64(1) << rng.integers(0, 64, n).astype(np.uint64))
+        order = np.lexsort((simhash.gray_rank(codes), bucket))
+        codes, root = codes[order], np.arange(n)
+        simhash.link_codes(codes, bucket, 1, root)
+        near = lambda i, j: bucket[i] == bucket[j] and int(codes[i] ^ codes[j]).bit_count() <= 1
+        assert root.tolist() == brute_groups(n, near)
+
+
 def test_documents_in_groups(spark):
     text = " ".join(f"word{i}" for i in range(300))
     rows = [(5, text), (3, text.upper()), (9, "something else entirely here"), (7, None), (8, " "), (9, "something else entirely here")]

@@ -40,6 +40,24 @@ def test_chunks_are_spliced_exactly():
         assert count_in_chunks(text, _encoder(library), chunk=150, overlap=10) == expected
 
 
+def test_work_of_long_texts_is_in_proportion():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(VOCABULARY)
+    rng = random.Random(8)
+    solid = "".join(rng.choices("abcdefgh123", k=60_000))
+    spaced = "".join(rng.choices("abcdef ", k=60_000))
+    for text in (solid, "x" * 60_000, "few words " + solid + " then more " + solid, spaced, spaced + solid, solid + spaced):
+        encoded = []
+
+        def encode(part):
+            encoded.append(len(part))
+            return _encoder(library)(part)
+
+        assert count_in_chunks(text, encode, chunk=4096, overlap=256) == len(library.encode(text, add_special_tokens=False).ids)
+        assert sum(encoded) <= 2 * len(text)
+
+
 def test_license_places(spark):
     rows = [
         (1, "The MIT License. mit-license; Apache\nLicense, Version 2.0"), (2, "general public licenses"), (3, None), (4, ""),
