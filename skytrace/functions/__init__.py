@@ -1,21 +1 @@
 """Column expressions shared by the operators."""
-
-from skytrace.functions.columns import (
-    epoch_ms_to_timestamp,
-    flag_int,
-    floor_to_ms,
-    pearson,
-    share_true,
-    share_true_among,
-    timestamp_to_epoch_ms,
-)
-
-__all__ = [
-    "epoch_ms_to_timestamp",
-    "flag_int",
-    "floor_to_ms",
-    "pearson",
-    "share_true",
-    "share_true_among",
-    "timestamp_to_epoch_ms",
-]

@@ -55,9 +55,9 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(_col(ts)) / 86_400_000).cast("int"))
 
 
-def flag_int(cond: Column) -> Column:
-    """1 when ``cond`` is true, 0 when false (NULL stays NULL)."""
-    return cond.cast("int")
+def finite(reading: str) -> Column:
+    """The reading, or NULL where it is NaN or infinite."""
+    return F.when(F.abs(reading) < F.lit(float("inf")), F.col(reading))
 
 
 # relative spread up to which values count as equal but for rounding

@@ -13,16 +13,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
-from skytrace.functions.columns import epoch_ms_to_timestamp, floor_divide
+from skytrace.functions.columns import epoch_ms_to_timestamp, finite, floor_divide
 from skytrace.schema import MOTION_CHANNELS as CHANNELS
 
 CHUNK_MS = 10_000
 
 
-def _finite(channel: str) -> Column:
-    return F.when(F.abs(channel) < F.lit(float("inf")), F.col(channel))
-
-
 def level_shifts(samples: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """For each flight and motion sensor axis, the split in time that explains most of the readings' variance.
 
@@ -33,7 +29,7 @@ def level_shifts(samples: DataFrame, cfg: PipelineConfig = DEFAULT, chunk_ms: in
     """
     t = cfg.time_ms
     rows = samples.where(F.col(t).isNotNull()).select(
-        F.col(cfg.key).alias("flight_id"), F.col(t).alias("_t"), *[_finite(c).alias(c) for c in CHANNELS]
+        F.col(cfg.key).alias("flight_id"), F.col(t).alias("_t"), *[finite(c).alias(c) for c in CHANNELS]
     )
     totals = rows.groupBy("flight_id").agg(*[
         F.struct(

@@ -61,6 +61,26 @@ def emi_episodes(windows: DataFrame, max_gap_ms: int = 1000) -> DataFrame:
     )
 
 
+#: What the response curve follows from window to window.
+RESPONSES = ("ail_jitter", "elev_jitter", "rud_jitter", "roll_jitter", "pitch_jitter", "yaw_jitter", "emi_avg")
+
+
+def response_curve(windows: DataFrame, episodes: DataFrame, span_ms: int = 1000, step_ms: int = 100) -> DataFrame:
+    """Mean servo and attitude jitter of each flight around the moment interference sets in.
+
+    One row per flight and ``offset_ms``, from ``span_ms`` before an episode's start to as long after it: ``episodes``,
+    how many of them have a window there, and the means over these windows. A window near several
+    episodes counts for each. NULL values are skipped; a NaN makes its mean NaN. Offsets without a window have no row.
+    """
+    offsets = F.explode(F.sequence(F.lit(-span_ms), F.lit(span_ms), F.lit(step_ms)))
+    wanted = episodes.select(F.col("flight_id").alias("_flight"), F.unix_millis("episode_start").alias("_start"), offsets.alias("offset_ms"))
+    # the time is part of the key, so a flight with many windows is spread over the tasks
+    near = F.col("flight_id").eqNullSafe(F.col("_flight")) & (F.unix_millis("window_start") == F.col("_start") + F.col("offset_ms"))
+    return windows.join(wanted, near).groupBy("flight_id", "offset_ms").agg(
+        F.count("*").alias("episodes"), *[F.avg(c).alias(c) for c in RESPONSES]
+    )
+
+
 def device_runs(
     samples: DataFrame,
     cfg: PipelineConfig = DEFAULT,

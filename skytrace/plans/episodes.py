@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytrace.config import DEFAULT, PipelineConfig
 from skytrace.operators import episodes
+from skytrace.plans.features import FEATURE_WINDOWS_SQL
 from skytrace.plans.layout import SAMPLES, load
 from skytrace.plans.publish import feature_gold
 from skytrace.plans.quality import WINDOW_METRICS_SQL
@@ -19,6 +20,12 @@ def emi_episodes(spark: SparkSession, base: str, cfg: PipelineConfig = DEFAULT)
     return episodes.emi_episodes(feature_gold(spark, base, cfg))
 
 
+def emi_servo_response(spark: SparkSession, base: str, cfg: PipelineConfig = DEFAULT) -> DataFrame:
+    """How servo commands and attitude behave in the second before and after interference sets in."""
+    windows = feature_gold(spark, base, cfg)
+    return episodes.response_curve(windows, episodes.emi_episodes(windows))
+
+
 def rig_run_summary(spark: SparkSession, base: str, cfg: PipelineConfig = DEFAULT) -> DataFrame:
     """Length, sample rate and quality of every run between two restarts of a device."""
     return episodes.device_runs(load(spark, base, SAMPLES), cfg)
@@ -42,6 +49,16 @@ SELECT e.flight_id, epoch_ms(a) AS episode_start, epoch_ms(b) AS episode_end, an
 FROM e JOIN qc ON e.flight_id IS NOT DISTINCT FROM qc.flight_id AND ws >= a GROUP BY e.flight_id, a, b
 """
 
+SERVO_RESPONSE_SQL = f"""
+WITH episodes AS ({EMI_EPISODES_SQL}), windows AS ({FEATURE_WINDOWS_SQL})
+SELECT w.flight_id, CAST(o AS INTEGER) AS offset_ms, count(*) AS episodes, avg(ail_jitter) AS ail_jitter,
+       avg(elev_jitter) AS elev_jitter, avg(rud_jitter) AS rud_jitter, avg(roll_jitter) AS roll_jitter,
+       avg(pitch_jitter) AS pitch_jitter, avg(yaw_jitter) AS yaw_jitter, avg(emi_avg) AS emi_avg
+FROM episodes e, range(-1000, 1001, 100) offsets(o), windows w
+WHERE w.flight_id IS NOT DISTINCT FROM e.flight_id AND epoch_ms(w.window_start) = epoch_ms(episode_start) + o
+GROUP BY w.flight_id, o
+"""
+
 DEVICE_RUNS_SQL = """
 WITH rows AS (
   SELECT translate(trim(flight_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS device,

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.plans import episodes, features, forecast, history, ingest, publish, quality, rebuild, streams, tables
+from skytrace.plans import episodes, features, forecast, history, ingest, publish, quality, rebuild, streams, tables, vibration
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,10 +36,12 @@ JOBS: dict[str, Job] = {
     "compass_interference": features.compass_interference,
     # stretches of a flight
     "emi_episodes": episodes.emi_episodes,
+    "emi_servo_response": episodes.emi_servo_response,
     "emi_instability_forecast": forecast.emi_instability_forecast,
     "rig_run_summary": episodes.rig_run_summary,
     "jitter_percentiles": history.jitter_percentiles,
     "sensor_drift": history.sensor_drift,
+    "vibration_spectrum": vibration.vibration_spectrum,
     # silver and ingest health
     "bronze_to_silver": publish.silver,
     "silver_validation": publish.validated_silver,

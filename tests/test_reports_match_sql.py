@@ -2,7 +2,7 @@
 
 import pytest
 
-from skytrace.plans import episodes, features, ingest, quality
+from skytrace.plans import episodes, features, ingest, quality, vibration
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -35,6 +35,8 @@ CASES = [
     (ingest.late_sample_windows, ingest.LATE_WINDOWS_SQL),
     (ingest.link_dropouts, ingest.LINK_DROPOUTS_SQL),
     (episodes.emi_episodes, episodes.EMI_EPISODES_SQL),
+    (episodes.emi_servo_response, episodes.SERVO_RESPONSE_SQL),
+    (vibration.vibration_spectrum, vibration.VIBRATION_SQL),
     (episodes.rig_run_summary, episodes.DEVICE_RUNS_SQL),
 ]
 
