@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.plans import episodes, features, forecast, history, ingest, publish, quality, rebuild, streams, tables, vibration
+from skytrace.plans import episodes, features, forecast, history, ingest, publish, quality, rebuild, streams, tables, timeline, vibration
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "jitter_percentiles": history.jitter_percentiles,
     "sensor_drift": history.sensor_drift,
     "vibration_spectrum": vibration.vibration_spectrum,
+    "flight_timeline": timeline.flight_timeline,
     # silver and ingest health
     "bronze_to_silver": publish.silver,
     "silver_validation": publish.validated_silver,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from skytrace.plans import episodes, features, ingest, quality, vibration
+from skytrace.plans import episodes, features, ingest, quality, timeline, vibration
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -36,6 +36,7 @@ CASES = [
     (ingest.link_dropouts, ingest.LINK_DROPOUTS_SQL),
     (episodes.emi_episodes, episodes.EMI_EPISODES_SQL),
     (episodes.emi_servo_response, episodes.SERVO_RESPONSE_SQL),
+    (timeline.flight_timeline, timeline.TIMELINE_SQL),
     (vibration.vibration_spectrum, vibration.VIBRATION_SQL),
     (episodes.rig_run_summary, episodes.DEVICE_RUNS_SQL),
 ]
