@@ -6,6 +6,8 @@ code generation; none of them needs Python at run time.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(_col(ts)) / 86_400_000).cast("int"))
 
 
+def aircraft_id(flight_id: Column | str) -> Column:
+    """A flight id without blanks around it and with a-z raised to upper case: one spelling for each aircraft."""
+    return F.translate(F.trim(_col(flight_id)), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def finite(reading: str) -> Column:
     """The reading, or NULL where it is NaN or infinite."""
     return F.when(F.abs(reading) < F.lit(float("inf")), F.col(reading))

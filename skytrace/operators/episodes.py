@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.config import DEFAULT, PipelineConfig
-from skytrace.functions.columns import epoch_ms_to_timestamp, floor_divide
+from skytrace.functions.columns import aircraft_id, epoch_ms_to_timestamp, floor_divide
 from skytrace.operators.running import running
 from skytrace.operators.sequence import key_fields_present, previous_sample
 from skytrace.operators.windows import quality_flags
@@ -96,8 +94,7 @@ def device_runs(
     time, counter or flight id belong to no run.
     """
     key, t, s = cfg.key, cfg.time_ms, cfg.seq
-    device = F.translate(F.trim(key), string.ascii_lowercase, string.ascii_uppercase)
-    rows = samples.where(key_fields_present(cfg)).select(device.alias(key), t, s, "gx", "emi_noise")
+    rows = samples.where(key_fields_present(cfg)).select(aircraft_id(key).alias(key), t, s, "gx", "emi_noise")
     # sums that leave the range of a long are NULL: nothing can lie beyond them
     opens = (
         F.col("_prev_ts").isNull()

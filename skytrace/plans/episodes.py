@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrace.config import DEFAULT, PipelineConfig
-from skytrace.operators import episodes
+from skytrace.operators import company, episodes
 from skytrace.plans.features import FEATURE_WINDOWS_SQL
 from skytrace.plans.layout import SAMPLES, load
 from skytrace.plans.publish import feature_gold
@@ -26,6 +26,13 @@ def emi_servo_response(spark: SparkSession, base: str, cfg: PipelineConfig = DEF
     return episodes.response_curve(windows, episodes.emi_episodes(windows))
 
 
+def shared_interference(spark: SparkSession, base: str, cfg: PipelineConfig = DEFAULT) -> DataFrame:
+    """How many other aircraft flew during each interference episode, and how many of them were disturbed
+    too: many point to a source outside, none to one on board."""
+    windows = feature_gold(spark, base, cfg)
+    return company.shared_interference(windows, episodes.emi_episodes(windows), cfg.sample_window_ms)
+
+
 def rig_run_summary(spark: SparkSession, base: str, cfg: PipelineConfig = DEFAULT) -> DataFrame:
     """Length, sample rate and quality of every run between two restarts of a device."""
     return episodes.device_runs(load(spark, base, SAMPLES), cfg)
@@ -59,6 +66,21 @@ WHERE w.flight_id IS NOT DISTINCT FROM e.flight_id AND epoch_ms(w.window_start)
 GROUP BY w.flight_id, o
 """
 
+SHARED_INTERFERENCE_SQL = f"""
+WITH episodes AS (
+  SELECT *, translate(trim(flight_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS aircraft
+  FROM ({EMI_EPISODES_SQL})
+), windows AS (
+  SELECT translate(trim(flight_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS other, window_start, emi_spike
+  FROM ({FEATURE_WINDOWS_SQL}) WHERE flight_id IS NOT NULL
+)
+SELECT flight_id, episode_start, episode_end, any_value(emi_peak) AS emi_peak, count(DISTINCT other) AS others_active,
+       count(DISTINCT other) FILTER (WHERE emi_spike) AS others_hit
+FROM episodes LEFT JOIN windows
+  ON window_start >= episode_start AND window_start < episode_end AND other IS DISTINCT FROM aircraft
+GROUP BY flight_id, episode_start, episode_end
+"""
+
 DEVICE_RUNS_SQL = """
 WITH rows AS (
   SELECT translate(trim(flight_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS device,

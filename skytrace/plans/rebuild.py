@@ -11,7 +11,7 @@ from skytrace.operators.sequence import sequence_gaps, split_invalid
 from skytrace.plans.layout import BROKER, HUB, LANDING, load, new_run_dir
 from skytrace.plans.tables import DATABASE, register_table
 from skytrace.schema import SAMPLE_FIELDS
-from skytrace.sources.landing import csv_rows, json_rows
+from skytrace.sources.landing import csv_lines, json_rows, typed_sample
 from skytrace.sources.payloads import decode_text, parse_sample
 
 #: Names of the sources in alphabetical order, which decides between equal arrival times.
@@ -27,13 +27,13 @@ def received_samples(broker: DataFrame, hub: DataFrame, files: DataFrame) -> Dat
             *[F.col(f"_sample.{f}").alias(f) for f in SAMPLE_FIELDS], F.lit(source).alias("source"), "arrived_at"
         )
 
-    uploads = files.select("path", F.col("modification_time").alias("arrived_at"))
-    csv = csv_rows(files).join(uploads, "path").select(*SAMPLE_FIELDS, F.lit("autoloader").alias("source"), "arrived_at")
+    lines = csv_lines(files)
+    csv = lines.select(*typed_sample(lines), F.lit("autoloader").alias("source"), F.col("modification_time").alias("arrived_at"))
     return (
         parsed(broker, decode_text("value"), "timestamp", "kafka")
         .unionByName(parsed(hub, decode_text("body"), "enqueued_time", "eventhubs"))
         .unionByName(csv)
-        .unionByName(parsed(json_rows(files).join(uploads, "path"), F.col("raw"), "arrived_at", "autoloader"))
+        .unionByName(parsed(json_rows(files), F.col("raw"), "modification_time", "autoloader"))
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrace.plans import episodes, features, forecast, history, ingest, publish, quality, rebuild, streams, tables, timeline, vibration
+from skytrace.plans import episodes, features, forecast, history, ingest, publish, quality, rebuild, recovery, streams, tables, timeline, vibration
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     # stretches of a flight
     "emi_episodes": episodes.emi_episodes,
     "emi_servo_response": episodes.emi_servo_response,
+    "shared_interference": episodes.shared_interference,
     "emi_instability_forecast": forecast.emi_instability_forecast,
     "rig_run_summary": episodes.rig_run_summary,
     "jitter_percentiles": history.jitter_percentiles,
@@ -47,6 +48,8 @@ JOBS: dict[str, Job] = {
     "bronze_to_silver": publish.silver,
     "silver_validation": publish.validated_silver,
     "rebuild_silver_from_raw": rebuild.rebuild_silver_from_raw,
+    "recover_rejected_samples": recovery.recover_rejected_samples,
+    "schema_drift_report": recovery.schema_drift_report,
     "sequence_loss_summary": ingest.sequence_loss_summary,
     "arrival_delay_by_flight": ingest.arrival_delay_by_flight,
     "sensor_null_rates": ingest.sensor_null_rates,

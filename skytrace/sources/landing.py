@@ -81,26 +81,42 @@ def _typed_fields(cells: Column, positions: Column) -> list[Column]:
     return out
 
 
-def csv_rows(files: DataFrame) -> DataFrame:
-    """One row per non-blank CSV data line: ``path``, ``_line_no``, ``raw`` (JSON text of
-    the typed fields) and the typed sample fields themselves."""
+def csv_lines(files: DataFrame) -> DataFrame:
+    """One row per non-blank CSV data line: the file's columns but its content, ``_line_no``, ``_cells``,
+    the file's ``_header`` names and ``_positions`` of the sample fields in it."""
+    about = [c for c in files.columns if c != "content"]
     f = nonblank_lines(files.filter(file_format() == "csv"))
-    f = f.withColumn("_positions", header_positions(_csv_cells(F.get("_lines", F.lit(0)))))
+    f = f.withColumn("_header", _csv_cells(F.get("_lines", F.lit(0))))
+    f = f.withColumn("_positions", header_positions(F.col("_header")))
     rows = f.select(
-        "path",
+        *about,
+        "_header",
         "_positions",
         F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_line_no", "_line"),
     )
-    rows = rows.withColumn("_cells", _csv_cells(F.col("_line")))
-    typed = rows.select("path", "_line_no", *_typed_fields(F.col("_cells"), F.col("_positions")))
+    return rows.withColumn("_cells", _csv_cells(F.col("_line"))).drop("_line")
+
+
+def typed_sample(lines: DataFrame) -> list[Column]:
+    """The 20 sample fields of rows that ``csv_lines`` returns."""
+    return _typed_fields(lines["_cells"], lines["_positions"])
+
+
+def csv_rows(files: DataFrame) -> DataFrame:
+    """One row per non-blank CSV data line: ``path``, ``_line_no``, ``raw`` (JSON text of
+    the typed fields) and the typed sample fields themselves."""
+    lines = csv_lines(files)
+    typed = lines.select("path", "_line_no", *typed_sample(lines))
     raw = F.to_json(F.struct(*SAMPLE_FIELDS), {"ignoreNullFields": "true"})
     return typed.select("path", "_line_no", raw.alias("raw"), *SAMPLE_FIELDS)
 
 
 def json_rows(files: DataFrame) -> DataFrame:
-    """One row per non-blank line of a JSON-lines file: ``path`` and ``raw``, the line text."""
+    """One row per non-blank line of a JSON-lines file: the file's columns but its content, and ``raw``, the
+    line text."""
+    about = [c for c in files.columns if c != "content"]
     f = nonblank_lines(files.filter(file_format() == "json"))
-    return f.select("path", F.posexplode("_lines").alias("_line_no", "raw"))
+    return f.select(*about, F.posexplode("_lines").alias("_line_no", "raw"))
 
 
 def csv_to_bronze(files: DataFrame, ingest_ts: Column | None = None) -> DataFrame:

@@ -35,6 +35,7 @@ CASES = [
     (ingest.late_sample_windows, ingest.LATE_WINDOWS_SQL),
     (ingest.link_dropouts, ingest.LINK_DROPOUTS_SQL),
     (episodes.emi_episodes, episodes.EMI_EPISODES_SQL),
+    (episodes.shared_interference, episodes.SHARED_INTERFERENCE_SQL),
     (episodes.emi_servo_response, episodes.SERVO_RESPONSE_SQL),
     (timeline.flight_timeline, timeline.TIMELINE_SQL),
     (vibration.vibration_spectrum, vibration.VIBRATION_SQL),
