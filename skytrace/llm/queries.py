@@ -61,7 +61,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: license names by place, the labels of all license passages, and a score."""
     found = scan_licenses(read(spark, folder, "documents").select("doc_id", "text"))
-    names = F.filter("found", lambda m: m["phrase"])
+    names = F.filter("found", lambda m: m["name"])
     labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
     return found.select(
         "doc_id",

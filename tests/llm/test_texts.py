@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytrace.llm import language
 from skytrace.llm.language import identify_languages, learn_languages
-from skytrace.llm.licenses import scan_licenses
+from skytrace.llm.licenses import TEMPLATES, scan_licenses
 from skytrace.llm.tokens import _encoder, count_in_chunks, count_tokens
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -64,13 +64,42 @@ def test_license_places(spark):
         (5, "under GNU General Public License version 3"), (6, "License MIT"),
     ]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: [(m.label, m.start) for m in r.found if m.phrase] for r in scan_licenses(df).collect()}
+    found = {r.doc_id: [(m.label, m.start) for m in r.found if m.name] for r in scan_licenses(df).collect()}
     assert found == {1: [("mit", 1), ("mit", 3), ("apache", 5)], 2: [], 3: [], 4: [], 5: [("gpl", 2)], 6: []}
     labels = {r.doc_id: {m.label for m in r.found} for r in scan_licenses(df).collect()}
     assert labels[1] == {"mit", "apache", "apache-2.0"} and labels[5] == {"gpl", "gpl-3.0"}
     assert scan_licenses(df.limit(0)).count() == 0
 
 
+def test_license_passages_equal_plain_search(spark):
+    # made-up texts: passages with words changed, left out and put in
+    rng = random.Random(9)
+    vocabulary = sorted({w for t in TEMPLATES for w in t.words} | {"the", "x", "\u00e9t\u00e9"})
+    texts = []
+    for _ in range(150):
+        words = []
+        for t in rng.choices(TEMPLATES, k=rng.randint(1, 4)):
+            words += [rng.choice(vocabulary) if rng.random() < 0.05 else w for w in t.words if rng.random() > 0.02]
+            words += rng.choices(vocabulary, k=rng.randint(0, 3))
+        texts.append(words[rng.randint(0, 2):])
+    texts.append(["license"] * 3000)
+
+    def search(words):
+        for t in TEMPLATES:
+            for start in range(-len(t.words), len(words)):
+                same = [0 <= start + k < len(words) and words[start + k] == w for k, w in enumerate(t.words)]
+                if all(same[k] for k in t.required):
+                    yield t.label, t.name, max(start, 0), round(sum(same) / len(same), 9)
+
+    df = spark.createDataFrame([(i, ", ".join(w).upper().replace("\u00c9", "\u00e9")) for i, w in enumerate(texts)], "doc_id long, text string")
+    rows = scan_licenses(df).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r.n_words == len(texts[r.doc_id])
+        assert [(m.label, m.name, m.start, round(m.share, 9)) for m in r.found] == list(search(texts[r.doc_id]))
+    assert len({m.label for r in rows for m in r.found}) > 50
+
+
 def test_language_of_held_out_texts(spark):
     # made-up languages: each has its own syllables
     rng = random.Random(1)
