@@ -29,13 +29,13 @@ def markov_texts(n, seed):
 class PlainTree:
     """The same model from whole dictionaries of counts."""
 
-    def __init__(self, texts, share, divergence, d=0.75):
+    def __init__(self, texts, divergence, d=0.75):
         docs = [(*(t or "").lower().split(), "") for t in texts]
         self.count = Counter(w[i : i + k] for w in docs for k in (1, 2, 3) for i in range(len(w) - k + 1))
         self.n = sum(map(len, docs))
         self.v = len({w for doc in docs for w in doc})
         self.d, self.states = d, {}
-        usual = {g: n for g, n in self.count.items() if len(g) > 1 and n >= max(2, share * self.n)}
+        usual = {g: n for g, n in self.count.items() if len(g) > 1 and n > 1}
         for length in (1, 2):
             found = {}
             for context in {g[:-1] for g in usual if len(g) == length + 1}:
@@ -62,14 +62,14 @@ class PlainTree:
         return len(words), sum(n > 0 for n in known), base, sum(log10(self.chance(words[max(0, i - 2) : i], w)) for i, w in enumerate(words))
 
 
-@pytest.mark.parametrize("word_share", [0.0, 0.004])
-def test_scores_equal_plain_counting(spark, word_share):
+@pytest.mark.parametrize("word_share, share", [(0.0, 0.005), (0.004, 0.005), (0.004, 0.0), (1.0, 1.0)])
+def test_scores_equal_plain_counting(spark, word_share, share):
     seen = markov_texts(120, 1) + [None, "", "A\tB a\n b", "a a a"]
     asked = markov_texts(40, 2) + [None, "", "never seen", "w1 " * 50, *seen[:3], seen[0]]
     table = lambda texts: spark.createDataFrame([(i % 46, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, score string")
-    model = learn_model(table(seen), min_word_share=word_share, min_share=0.005, min_divergence=0.05)
-    plain = PlainTree(seen, 0.005, 0.05)
-    assert {len(s) for s in plain.states} == {1, 2} and len(model.tree.states) == len(plain.states)
+    model = learn_model(table(seen), min_word_share=word_share, min_share=share, min_divergence=0.05)
+    plain = PlainTree(seen, 0.05)
+    assert {len(s) for s in plain.states} == {1, 2} and model.states.count() == len(plain.states)
     got = sorted(map(tuple, score_texts(table(asked), model).collect()))
     expected = sorted((i % 46, *plain.score(t)[:2], plain.n, *plain.score(t)[2:]) for i, t in enumerate(asked))
     assert np.allclose(np.array(got, float), np.array(expected, float), rtol=1e-9)
@@ -77,7 +77,7 @@ def test_scores_equal_plain_counting(spark, word_share):
 
 
 def test_chances_of_all_next_words_add_up():
-    plain = PlainTree(markov_texts(120, 1), 0.005, 0.05)
+    plain = PlainTree(markov_texts(120, 1), 0.05)
     words = [g[0] for g in plain.count if len(g) == 1]
     for history in [(), *plain.states]:
         assert sum(plain.chance(history, w) for w in [*words, "unknown"]) == pytest.approx(1)
@@ -90,6 +90,14 @@ def test_context_helps_on_unseen_texts(spark):
     assert (told["score"] <= 0).all()
 
 
+def test_rare_contexts_count(spark):
+    """Made-up texts: a passage that occurs twice among many others is expected, however large the corpus."""
+    passage = " ".join(f"p{i}" for i in range(20))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([passage, passage, *["x y z " * 2000] * 100])], "doc_id long, text string")
+    told = {r.doc_id: r.score for r in score_texts(docs, learn_model(docs)).collect()}
+    assert told[0] == told[1] > -12  # by single words, it is below -100
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert [tuple(r) for r in score_texts(docs, learn_model(docs.limit(0))).collect()] == [(1, 3, 0, 0, 0.0, 0.0)]
