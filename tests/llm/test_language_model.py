@@ -9,6 +9,7 @@ import pytest
 
 from skytrace.llm import language_model
 from skytrace.llm.language_model import learn_model, score_texts
+from skytrace.plans.layout import files, work_root
 
 
 def markov_texts(n, seed):
@@ -98,6 +99,15 @@ def test_rare_contexts_count(spark):
     assert told[0] == told[1] > -12  # by single words, it is below -100
 
 
+def test_disk_is_free_after_each_step(spark):
+    """Sequences found on the way are not left behind, and the session's own shuffle setting is as it was."""
+    left = lambda: set(files(spark, f"{work_root(spark)}/skytrace/sequences-*"))
+    before = left(), spark.conf.get(language_model.SHUFFLE_CLEANUP)
+    docs = spark.createDataFrame([(1, "a b a b a b")], "doc_id long, text string")
+    assert learn_model(docs).states.count() > 0
+    assert (left(), spark.conf.get(language_model.SHUFFLE_CLEANUP)) == before
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert [tuple(r) for r in score_texts(docs, learn_model(docs.limit(0))).collect()] == [(1, 3, 0, 0, 0.0, 0.0)]
